@@ -206,3 +206,6 @@ CONFORM_SHEETS = "WITH " + CONFORMED_CTE + "\nSELECT sheet_id, row_idx, path, sh
 CLEAN_NAMES = "WITH " + CLEAN_CTE + "\nSELECT sheet_id, row_idx, " + ", ".join(_q(c) for c in COLUMNS) + " FROM clean"
 
 LOAD_NAME_REQUESTS = "WITH " + REQUESTS_CTE + "\nSELECT * FROM requests"
+
+# The incremental merge ends in the report under arrival precedence.
+MERGE_INCREMENT = "WITH " + CLEAN_CTE + "," + report_sql(order="arrived_at, path, sheet_idx, sheet_id") + "\nSELECT * FROM report"
