@@ -10,6 +10,7 @@ from sheetfold.operators import conform as C
 from sheetfold.operators import merge as M
 from sheetfold.plans import audits as A
 from sheetfold.plans import consolidate as P
+from sheetfold.plans import linkage as L
 from sheetfold.sources import config as cfg
 from sheetfold.sources import requests as req
 
@@ -175,3 +176,27 @@ def consolidation_summary(spark: SparkSession, folder: str) -> DataFrame:
     return counts.groupBy().pivot("k", list(parts)).agg(F.first("n")).select(
         *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in parts]
     )
+
+
+def duplicate_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = Context(spark, folder)
+    return A.duplicate_uploads(ctx.sheets, ctx.rows)
+
+
+def suggest_header_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = Context(spark, folder)
+    return A.suggest_header_aliases(ctx.sheets, ctx.rows, ctx.schema)
+
+
+def link_records(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = Context(spark, folder)
+    out = ctx.out_dir("link_records")
+    clean = P.stage(ctx.clean(), f"{out}/staged")
+    return L.link_records(clean, ctx.schema, out)
+
+
+def resolve_people_by_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = Context(spark, folder)
+    out = ctx.out_dir("resolve_people_by_contacts")
+    people = M.merge_people(M.kept_person_rows(ctx.clean(), ctx.schema), ctx.schema)
+    return L.resolve_people_by_contacts(people, ctx.schema, out)

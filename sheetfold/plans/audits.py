@@ -453,3 +453,141 @@ def approx_top_names(clean: DataFrame, schema: RecordSchema, k: int = 20, min_sh
     return heavy.orderBy(F.desc("est_rows"), s.first_col, s.last_col).limit(k).select(
         F.col(s.first_col).alias("first_name"), F.col(s.last_col).alias("last_name"), "est_rows"
     )
+
+
+# --- duplicate uploads -------------------------------------------------------
+
+
+def _digest(*cols: Column) -> list[Column]:
+    """Two independent hashes of the same content (64 + 32 bits)."""
+    return [F.xxhash64(*cols), F.hash(*cols).cast("bigint")]
+
+
+def _positional(c: Column) -> Column:
+    """Array elements paired with their positions, so a null keeps its place in the hash."""
+    return F.transform(c, lambda x, i: F.struct(i, x))
+
+
+def duplicate_uploads(sheets: DataFrame, rows: DataFrame) -> DataFrame:
+    """Workbooks whose content equals an earlier upload's, with that original.
+
+    Content is the set of sheets (position, name, header row) and their rows
+    (position, cells), nulls equal.  Each file gets an order-free fingerprint
+    (XOR of per-sheet and per-row hashes, plus counts); files sharing one are
+    then compared cell by cell against the group's original, which is the
+    earliest arrival (ties to the lower path).  Only (copy, original) pairs
+    are formed, never all pairs of a group.
+    """
+    sheet_part = sheets.select(
+        "sheet_id", "path", "sheet_idx", "sheet_name", "headers", "arrived_at",
+        *[d.alias(f"s{i}") for i, d in enumerate(_digest(F.col("sheet_idx"), F.col("sheet_name"), _positional(F.col("headers")), F.size("headers")))],
+    )
+    row_part = rows.join(sheets.select("sheet_id", "path", "sheet_idx"), "sheet_id").select(
+        "path", *[d.alias(f"r{i}") for i, d in enumerate(_digest(F.col("sheet_idx"), F.col("row_idx"), _positional(F.col("cells")), F.size("cells")))]
+    )
+    per_file_sheets = sheet_part.groupBy("path").agg(
+        F.bit_xor("s0").alias("s0"), F.bit_xor("s1").alias("s1"), F.count(F.lit(1)).alias("n_sheets"),
+        F.min("arrived_at").alias("arrived_at"),
+    )
+    per_file_rows = row_part.groupBy("path").agg(
+        F.bit_xor("r0").alias("r0"), F.bit_xor("r1").alias("r1"), F.count(F.lit(1)).alias("n_rows")
+    )
+    files = per_file_sheets.join(per_file_rows, "path", "left").fillna(0, subset=["r0", "r1", "n_rows"])
+    fp = ["s0", "s1", "r0", "r1", "n_sheets", "n_rows"]
+    originals = files.groupBy(*fp).agg(
+        F.min(F.struct("arrived_at", "path")).alias("o"), F.count(F.lit(1)).alias("n")
+    ).filter("n > 1").select(*fp, F.col("o.path").alias("original_path"))
+    pairs = files.join(originals, fp).filter(F.col("path") != F.col("original_path")).select("path", "original_path")
+
+    # Exact check of every candidate against its original.
+    sheet_rows = rows.join(sheets.select("sheet_id", "path", "sheet_idx"), "sheet_id").select("path", "sheet_idx", "row_idx", "cells")
+    copy_rows = sheet_rows.join(pairs, "path")
+    orig_rows = sheet_rows.select(
+        F.col("path").alias("original_path"), "sheet_idx", "row_idx", F.col("cells").alias("o_cells")
+    )
+    row_mismatch = copy_rows.join(orig_rows, ["original_path", "sheet_idx", "row_idx"], "left").filter(
+        ~F.col("cells").eqNullSafe(F.col("o_cells"))
+    ).select("path")
+    copy_sheets = sheets.select("path", "sheet_idx", "sheet_name", "headers").join(pairs, "path")
+    orig_sheets = sheets.select(
+        F.col("path").alias("original_path"), "sheet_idx", F.col("sheet_name").alias("o_name"), F.col("headers").alias("o_headers")
+    )
+    sheet_mismatch = copy_sheets.join(orig_sheets, ["original_path", "sheet_idx"], "left").filter(
+        ~(F.col("sheet_name").eqNullSafe(F.col("o_name")) & F.col("headers").eqNullSafe(F.col("o_headers")))
+    ).select("path")
+    return pairs.join(row_mismatch.unionByName(sheet_mismatch), "path", "left_anti")
+
+
+# --- header suggestions ------------------------------------------------------
+
+
+def value_shape(c: Column) -> Column:
+    """Coarse shape of a cell text: digits as 9, letters as a, runs collapsed."""
+    s = F.regexp_replace(F.regexp_replace(c, r"[0-9]", "9"), r"\p{L}", "a")
+    return F.regexp_replace(s, r"(.)\1+", "$1")
+
+
+def suggest_header_aliases(sheets: DataFrame, rows: DataFrame, schema: RecordSchema, min_score: float = 0.5) -> DataFrame:
+    """For each unknown header, the configured column whose cells look most like its cells.
+
+    Cells under mapped headers give each column a distribution of value
+    shapes and a set of frequent values; an unknown header's cells are
+    scored against every column by histogram intersection of shapes and by
+    the share of its values seen under that column.  Headers that differ
+    from a configured spelling only in case or padding are flagged too.
+    The output ranks (header, marker) suggestions with their evidence.
+    """
+    entries = F.transform(
+        F.col("headers"),
+        lambda h, i: F.struct(i.alias("col_idx"), h.alias("header")),
+    )
+    lookup = []
+    for alias, marker in schema.aliases:
+        lookup += [F.lit(alias), F.lit(marker)]
+    amap = F.create_map(*lookup)
+    cols = sheets.select("sheet_id", F.explode(entries).alias("e")).select(
+        "sheet_id", "e.col_idx", "e.header", F.try_element_at(amap, F.col("e.header")).alias("marker")
+    ).filter(F.col("header").isNotNull())
+    cells = rows.select("sheet_id", F.posexplode("cells").alias("col_idx", "value")).filter(
+        F.col("value").isNotNull() & (strip_whitespace("value") != "")
+    )
+    typed = cells.join(cols, ["sheet_id", "col_idx"])
+    shapes = typed.select("header", "marker", "value", value_shape(F.col("value")).alias("shape"))
+
+    known = shapes.filter(F.col("marker").isNotNull())
+    unknown = shapes.filter(F.col("marker").isNull())
+    known_shapes = known.groupBy("marker", "shape").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "p", F.col("n") / F.sum("n").over(Window.partitionBy("marker"))
+    )
+    unknown_shapes = unknown.groupBy("header", "shape").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "q", F.col("n") / F.sum("n").over(Window.partitionBy("header"))
+    )
+    shape_score = unknown_shapes.join(known_shapes.select("marker", "shape", "p"), "shape").groupBy("header", "marker").agg(
+        F.sum(F.least("p", "q")).alias("shape_score")
+    )
+    known_values = known.select("marker", "value").distinct()
+    unknown_values = unknown.groupBy("header", "value").agg(F.count(F.lit(1)).alias("n"))
+    totals = unknown_values.groupBy("header").agg(F.sum("n").alias("n_cells"))
+    value_score = (
+        unknown_values.join(known_values, "value")
+        .groupBy("header", "marker").agg(F.sum("n").alias("n_seen"))
+        .join(totals, "header")
+        .select("header", "marker", (F.col("n_seen") / F.col("n_cells")).alias("value_score"))
+    )
+    scored = shape_score.join(value_score, ["header", "marker"], "full_outer").fillna(0.0).join(totals, "header")
+    score = F.greatest("shape_score", "value_score")
+    best = Window.partitionBy("header").orderBy(score.desc(), F.col("marker"))
+    near = F.lower(strip_whitespace("header"))
+    folded = []
+    for alias, marker in schema.aliases:
+        folded += [F.lit(alias.strip().lower()), F.lit(marker)]
+    near_marker = F.try_element_at(F.create_map(*folded), near)
+    return (
+        scored.withColumn("score", score)
+        .withColumn("rank", F.row_number().over(best))
+        .filter((F.col("rank") == 1) & (F.col("score") >= min_score))
+        .select(
+            "header", F.col("marker").alias("suggested_marker"), "score", "shape_score", "value_score",
+            F.col("n_cells").cast("bigint").alias("n_cells"), near_marker.alias("near_marker"),
+        )
+    )
