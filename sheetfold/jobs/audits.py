@@ -191,8 +191,7 @@ def suggest_header_aliases(spark: SparkSession, folder: str) -> DataFrame:
 def link_records(spark: SparkSession, folder: str) -> DataFrame:
     ctx = Context(spark, folder)
     out = ctx.out_dir("link_records")
-    clean = P.stage(ctx.clean(), f"{out}/staged")
-    return L.link_records(clean, ctx.schema, out)
+    return L.link_records(ctx.clean(), ctx.schema, out)
 
 
 def resolve_people_by_contacts(spark: SparkSession, folder: str) -> DataFrame:

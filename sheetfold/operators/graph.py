@@ -28,6 +28,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str, max_
     """
     spark = nodes.sparkSession
     e = edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct()
+    path = os.path.join(work_dir, "edges")
+    e.write.parquet(path)
+    e = spark.read.parquet(path)
     path = os.path.join(work_dir, "round-000")
     nodes.select("node").distinct().withColumn("label", F.col("node")).write.parquet(path)
     labels = spark.read.parquet(path)
@@ -36,18 +39,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str, max_
         ld = labels.select(F.col("node").alias("dst"), F.col("label").alias("ld"))
         offers = e.join(ls, "src").join(ld, "dst").select("src", "dst", F.least("ls", "ld").alias("m"))
         offered = offers.select(F.col("src").alias("node"), "m").unionByName(offers.select(F.col("dst").alias("node"), "m"))
-        best = labels.select("node", F.col("label").alias("m")).unionByName(offered).groupBy("node").agg(
-            F.min("m").alias("label")
-        )
+        best = labels.select("node", F.col("label").alias("m"), F.col("label").alias("old")).unionByName(
+            offered.withColumn("old", F.lit(None).cast(labels.schema["label"].dataType))
+        ).groupBy("node").agg(F.min("m").alias("label"), F.max("old").alias("old"))
         parent = best.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = best.join(parent, "label", "left").select("node", F.least("label", F.coalesce("grand", "label")).alias("label"))
+        jumped = best.join(parent, "label", "left").select(
+            "node", F.least("label", F.coalesce("grand", "label")).alias("label"), "old"
+        )
         path = os.path.join(work_dir, f"round-{i:03d}")
-        jumped.write.parquet(path)
+        jumped.select("node", "label", (F.col("label") != F.col("old")).alias("changed")).write.parquet(path)
         new = spark.read.parquet(path)
-        changed = new.join(labels.select("node", F.col("label").alias("old")), "node").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
+        labels = new.select("node", "label")
+        if new.filter("changed").limit(1).count() == 0:
             return labels.select("node", F.col("label").alias("component"))
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")

@@ -116,14 +116,20 @@ def run_report(
     out_dir: str,
     requests: DataFrame | None = None,
     key: Sequence[str] | None = None,
+    stage_rows: bool = False,
 ) -> DataFrame:
-    """Stage, quarantine, merge and write the sorted report under ``out_dir``.
+    """Quarantine, merge and write the sorted report under ``out_dir``.
 
     Writes ``quarantine`` (sheets with two spellings of one column, by path
-    and sheet), ``staged`` (conformed rows with cleaned names) and ``report``.
-    Returns the written report.
+    and sheet) and ``report``; with ``stage_rows`` also ``staged``
+    (conformed rows with cleaned names), which both merge branches then
+    read.  Without it the two branches each scan the source, which costs
+    less than writing and re-reading the rows, and Catalyst prunes each scan
+    to the columns its branch needs.  Returns the written report.
     """
     header_conflicts(sheets, schema).write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine"))
-    clean = stage(staged_rows(sheets, rows, schema), os.path.join(out_dir, "staged"))
+    clean = staged_rows(sheets, rows, schema)
+    if stage_rows:
+        clean = stage(clean, os.path.join(out_dir, "staged"))
     report = build_report(clean, schema, requests, key)
     return write_sorted_report(report, schema, os.path.join(out_dir, "report"))
