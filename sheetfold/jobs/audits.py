@@ -199,3 +199,13 @@ def resolve_people_by_contacts(spark: SparkSession, folder: str) -> DataFrame:
     out = ctx.out_dir("resolve_people_by_contacts")
     people = M.merge_people(M.kept_person_rows(ctx.clean(), ctx.schema), ctx.schema)
     return L.resolve_people_by_contacts(people, ctx.schema, out)
+
+
+def quarantine_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = Context(spark, folder)
+    return A.quarantine_sheets(ctx.sheets, ctx.schema)
+
+
+def results_by_site(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = Context(spark, folder)
+    return A.results_by_site(P.build_report(ctx.clean(), ctx.schema), ctx.schema)

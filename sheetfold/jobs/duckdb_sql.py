@@ -674,3 +674,12 @@ grouped AS (
 )
 SELECT path, original_path FROM grouped WHERE n > 1 AND path <> original_path
 """
+
+QUARANTINE_SHEETS = _with(CONFORMED_CTE) + (
+    "SELECT s.sheet_id, s.path, s.sheet_idx, s.sheet_name, s.status AS reason, x.headers "
+    "FROM sheet_status s JOIN sheets x ON x.sheet_id = s.sheet_id WHERE s.status <> 'valid'"
+)
+
+RESULTS_BY_SITE = _with(CLEAN_CTE, report_sql()) + (
+    "SELECT site, result, count(*) AS n_orders FROM report GROUP BY site, result"
+)

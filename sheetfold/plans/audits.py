@@ -591,3 +591,21 @@ def suggest_header_aliases(sheets: DataFrame, rows: DataFrame, schema: RecordSch
             F.col("n_cells").cast("bigint").alias("n_cells"), near_marker.alias("near_marker"),
         )
     )
+
+
+# --- operational lists ------------------------------------------------------
+
+
+def quarantine_sheets(sheets: DataFrame, schema: RecordSchema) -> DataFrame:
+    """Every sheet kept out of the merge, with its file, tab, reason and header row."""
+    return sheet_layout(sheets, schema).filter(F.col("status") != "valid").select(
+        "sheet_id", "path", "sheet_idx", "sheet_name", F.col("status").alias("reason"), "headers"
+    )
+
+
+def results_by_site(report: DataFrame, schema: RecordSchema) -> DataFrame:
+    """Report orders per collection site and result text, as typed (null result counted apart)."""
+    s = schema
+    return report.groupBy(
+        F.col(s.column("location")).alias("site"), F.col(s.column("test-result")).alias("result")
+    ).agg(F.count(F.lit(1)).alias("n_orders"))
