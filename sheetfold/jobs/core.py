@@ -131,9 +131,9 @@ def project_standard(spark: SparkSession, folder: str) -> DataFrame:
 def dedupe_keep_first(spark: SparkSession, folder: str) -> DataFrame:
     ctx = Context(spark, folder)
     s = ctx.schema
-    clean = ctx.clean()
     cols = ["sheet_id", "row_idx", s.id_col, s.first_col, s.last_col]
-    return M.kept_order_rows(clean, s).select(*cols).unionByName(M.kept_person_rows(clean, s).select(*cols))
+    orders, people = M.dedupe_keep_first(ctx.clean(), s)
+    return orders.select(*cols).unionByName(people.select(*cols))
 
 
 def merge_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -216,3 +216,17 @@ def split_by_key(df: DataFrame, schema: RecordSchema) -> DataFrame:
 def project_standard(df: DataFrame, schema: RecordSchema, lead: tuple[str, ...] = ("sheet_id", "row_idx")) -> DataFrame:
     """The lead columns, then exactly the standard columns in configuration order."""
     return df.select(*lead, *schema.names)
+
+
+def union_sources(sources: dict[str, DataFrame]) -> DataFrame:
+    """Rows of several sources in one relation, each tagged with its source name.
+
+    Columns missing on one side are null; rows are neither deduplicated nor
+    merged.  A later merge takes precedence from (source, path, sheet_idx,
+    row_idx), so list the sources in the order they should win.
+    """
+    out = None
+    for name, df in sources.items():
+        tagged = df.select(F.lit(name).alias("source"), *df.columns)
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    return out

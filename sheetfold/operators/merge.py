@@ -9,7 +9,9 @@ Rules:
   A stored non-null value is never replaced.
 * Orders are keyed by the exact order-ID text; people by their exact cleaned
   names (a wider person key, such as names plus date of birth, is a parameter).
-* Each order's gaps are filled from the person with the same key.
+* Each order's gaps are filled from the person with the same key; keys
+  carried by very many orders are split over several join tasks, by AQE at
+  runtime or by explicit salting.
 
 Plan shape: the per-sheet dedupe is a ``row_number`` window whose ``= 1``
 filter Spark turns into a map-side group limit before the shuffle; the
@@ -69,6 +71,17 @@ def kept_person_rows(clean: DataFrame, schema: RecordSchema, key: Sequence[str]
     return keep_first_per_sheet(person_rows(clean, schema, key), key)
 
 
+def dedupe_keep_first(
+    clean: DataFrame, schema: RecordSchema, key: Sequence[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """(kept order rows, kept ID-less rows): the first row of every key within each sheet.
+
+    Order rows are keyed by the exact order ID; ID-less rows by the person
+    key and need all of it; ID-less rows missing a name are left out.
+    """
+    return kept_order_rows(clean, schema), kept_person_rows(clean, schema, key)
+
+
 def first_non_null(c: str, precedence: Sequence[str]) -> Column:
     """The value of ``c`` on the earliest row (by precedence) where it is non-null."""
     return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct(*precedence)))
@@ -95,18 +108,59 @@ def merge_people(
     return merged.withColumn(schema.id_col, F.lit(None).cast("string")).select(*schema.names)
 
 
-def enrich_orders(orders: DataFrame, people: DataFrame, schema: RecordSchema, key: Sequence[str] | None = None) -> DataFrame:
+def enrich_orders(
+    orders: DataFrame,
+    people: DataFrame,
+    schema: RecordSchema,
+    key: Sequence[str] | None = None,
+    heavy_orders: int | None = None,
+) -> DataFrame:
     """Fill each null column of an order from the person with the same key.
 
     The order's own values win; orders with a null key part or no matching
-    person are unchanged; the order ID is never filled.  The join is
-    many-to-one (people are unique on the key); a heavy person key on the
-    order side is split by AQE's skew-join handling.
+    person are unchanged; the order ID is never filled.  People are unique on
+    the key, so the join is many-to-one.
+
+    A placeholder name can carry a large share of all orders.  By default the
+    join is left to AQE, which measures the shuffled partitions and splits a
+    skewed one on the order side.  With ``heavy_orders`` the split is
+    explicit: keys with more than that many orders spread their orders over
+    ``ceil(n / heavy_orders)`` salts by order ID and repeat the person row
+    once per salt; at most ``#orders / heavy_orders`` keys qualify, which
+    bounds the broadcast list.  Finding those keys costs one more pass over
+    the merged orders.
     """
     key = tuple(key or person_key(schema))
     fill = [c for c in schema.value_names if c not in key]
-    p = people.select(*key, *[F.col(c).alias(f"_p_{c}") for c in fill])
-    joined = orders.join(p, list(key), "left")
+    if heavy_orders is None:
+        p = people.select(*key, *[F.col(c).alias(f"_p_{c}") for c in fill])
+        joined = orders.join(p, list(key), "left")
+        return joined.select(
+            *[(F.coalesce(F.col(c), F.col(f"_p_{c}")).alias(c) if c in fill else F.col(c)) for c in schema.names]
+        )
+    present = F.lit(True)
+    for k in key:
+        present = present & F.col(k).isNotNull()
+    heavy = (
+        orders.filter(present).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > heavy_orders)
+        .select(*key, F.ceil(F.col("_n") / F.lit(heavy_orders)).cast("int").alias("_salts"))
+    )
+    o = orders.join(F.broadcast(heavy), list(key), "left").withColumn(
+        "_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(schema.id_col), F.col("_salts")))
+    )
+    p = (
+        people.select(*key, *[F.col(c).alias(f"_p_{c}") for c in fill])
+        .join(F.broadcast(heavy), list(key), "left")
+        .withColumn(
+            "_salt",
+            F.explode(
+                F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))
+            ),
+        )
+        .drop("_salts")
+    )
+    joined = o.join(p, [*key, "_salt"], "left")
     return joined.select(
         *[
             (F.coalesce(F.col(c), F.col(f"_p_{c}")).alias(c) if c in fill else F.col(c))

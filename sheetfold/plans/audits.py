@@ -266,35 +266,39 @@ def duplicate_rows_in_sheet(rows: DataFrame) -> DataFrame:
 
 
 def same_sheet_conflicts(clean: DataFrame, schema: RecordSchema) -> DataFrame:
-    """Order IDs repeated in one sheet where a later row disagrees with the first."""
+    """Order IDs repeated in one sheet where a later row disagrees with the first.
+
+    One aggregation per (sheet, order ID), partial on the map side: per column
+    the first row's value, the smallest and largest non-null value and the
+    non-null count.  A later row differs exactly when the first value is null
+    and some value is non-null, or when the first value is non-null and the
+    smallest or largest non-null value is another text.
+    """
     s = schema
-    w = Window.partitionBy("sheet_id", s.id_col).orderBy("row_idx")
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cols = s.value_names
     rows = clean.filter(F.col(s.id_col).isNotNull())
-    flagged = rows.select(
-        "sheet_id", s.id_col, "row_idx",
-        *[
-            (
-                F.col(c).isNotNull()
-                & ~F.col(c).eqNullSafe(F.first(c).over(whole))
-            ).alias(f"_d_{c}")
-            for c in cols
-        ],
-    )
-    grouped = flagged.groupBy("sheet_id", s.id_col).agg(
-        F.min("row_idx").alias("kept_row_idx"),
-        F.count(F.lit(1)).alias("n_rows"),
-        *[F.max(f"_d_{c}").alias(f"_d_{c}") for c in cols],
-    )
+    aggs = [F.min("row_idx").alias("kept_row_idx"), F.count(F.lit(1)).alias("n_rows")]
+    for i, c in enumerate(cols):
+        aggs += [
+            F.min_by(F.col(c), F.col("row_idx")).alias(f"_f{i}"),
+            F.min(c).alias(f"_lo{i}"),
+            F.max(c).alias(f"_hi{i}"),
+            F.count(c).alias(f"_n{i}"),
+        ]
+    grouped = rows.groupBy("sheet_id", s.id_col).agg(*aggs).filter(F.col("n_rows") >= 2)
+
+    def differs(i: int) -> Column:
+        first = F.col(f"_f{i}")
+        return F.when(first.isNull(), F.col(f"_n{i}") > 0).otherwise(
+            (F.col(f"_lo{i}") != first) | (F.col(f"_hi{i}") != first)
+        )
+
     columns = F.filter(
-        F.array(*[F.when(F.col(f"_d_{c}"), F.lit(_header(s, c))) for c in cols]), lambda x: x.isNotNull()
-    )
-    return (
-        grouped.filter(F.col("n_rows") >= 2)
-        .select("sheet_id", F.col(s.id_col).alias("order_id"), "kept_row_idx", "n_rows", columns.alias("columns"))
-        .filter(F.size("columns") > 0)
+        F.array(*[F.when(differs(i), F.lit(_header(s, c))) for i, c in enumerate(cols)]), lambda x: x.isNotNull()
     )
+    return grouped.select(
+        "sheet_id", F.col(s.id_col).alias("order_id"), "kept_row_idx", "n_rows", columns.alias("columns")
+    ).filter(F.size("columns") > 0)
 
 
 def order_conflicts(clean: DataFrame, schema: RecordSchema, precedence=PATH_PRECEDENCE) -> DataFrame:

@@ -134,3 +134,25 @@ def test_rank_is_total_and_partition_free(spark):
     ranked = ranked_report(report.repartition(3), schema, work_dir(spark, "test_rank"))
     got = [(r["rank"], r.order_id) for r in ranked.orderBy("rank").collect()]
     assert got == [(1, "T1"), (2, "T2"), (3, "T3"), (4, "T5")]
+
+
+def test_heavy_person_keys_are_split(spark):
+    schema = record_schema(spark)
+    # A made-up walk-in placeholder name on most orders, plus one ordinary person.
+    order_rows = [[f"W{i}", "test", "PATIENT", None, None] for i in range(40)] + [["K1", "Kit", "Fenn", None, None]]
+    sheets, rows = corpus(
+        spark,
+        [
+            {"path": "a.xlsx", "headers": ["Order ID", "First Name", "Last Name", "Location", "Phone"], "rows": order_rows},
+            {"path": "b.xlsx", "headers": ["First Name", "Last Name", "Location", "Phone"],
+             "rows": [["Test", "Patient", "Walk-in", "555-0000"], ["Kit", "Fenn", "Home", None]]},
+        ],
+    )
+    clean = P.staged_rows(sheets, rows, schema)
+    orders, people = P.merged_tables(clean, schema)
+    plain = M.enrich_orders(orders, people, schema)
+    split = M.enrich_orders(orders, people, schema, heavy_orders=7)
+    cols = schema.names
+    assert sorted(tuple(r) for r in split.select(*cols).collect()) == sorted(tuple(r) for r in plain.select(*cols).collect())
+    assert split.count() == 41
+    assert split.filter(F.col("location") == "Walk-in").count() == 40
