@@ -12,6 +12,8 @@ from sheetfold.functions.text import (
     null_tokens_in_array,
     snake_case,
     strip_whitespace,
+    utc_day,
+    utc_midnight,
 )
 
 __all__ = [
@@ -26,4 +28,6 @@ __all__ = [
     "null_tokens_in_array",
     "snake_case",
     "strip_whitespace",
+    "utc_day",
+    "utc_midnight",
 ]

@@ -90,3 +90,16 @@ def full_name_key(first, last) -> Column:
 def snake_case(header: str) -> str:
     """Column name for a standard header: lower case, other runs one underscore."""
     return re.sub(r"[^a-z0-9]+", "_", header.lower()).strip("_")
+
+
+_DAY_MICROS = 86_400_000_000
+
+
+def utc_day(ts) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(_DAY_MICROS)).cast("int"))
+
+
+def utc_midnight(day) -> Column:
+    """The instant a UTC calendar day starts."""
+    return F.timestamp_micros(F.unix_date(_col(day)).cast("bigint") * F.lit(_DAY_MICROS))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,8 @@ from sheetfold.plans import consolidate as P
 from sheetfold.sources import config as cfg
 from sheetfold.sources import requests as req
 
-FILL_CUTOFF = "2021-07-01 00:00:00"
+# Files that arrived before this instant form the existing table; later ones the newer table.
+FILL_CUTOFF = dt.datetime(2021, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def load_schema_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,8 +164,8 @@ def fill_missing(spark: SparkSession, folder: str) -> DataFrame:
     """Orders of files arrived before the cutoff, gaps filled from the orders of later files."""
     ctx = Context(spark, folder)
     s = ctx.schema
-    early = ctx.sheets.filter(F.col("arrived_at") < F.to_timestamp(F.lit(FILL_CUTOFF)))
-    late = ctx.sheets.filter(~(F.col("arrived_at") < F.to_timestamp(F.lit(FILL_CUTOFF))))
+    early = ctx.sheets.filter(F.col("arrived_at") < F.lit(FILL_CUTOFF))
+    late = ctx.sheets.filter(~(F.col("arrived_at") < F.lit(FILL_CUTOFF)))
 
     def orders_of(sheets):
         return M.merge_orders(M.kept_order_rows(P.staged_rows(sheets, ctx.rows, s), s), s)

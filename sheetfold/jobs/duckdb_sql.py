@@ -581,14 +581,14 @@ INCREMENT_CHANGES = _with(
     f"""
 cells AS ({_unpivot('kept_orders', VALUE_COLUMNS, 'order_id', extra=', arrived_at, path, sheet_idx, sheet_id')}),
 first_fill AS (
-  SELECT order_id, "column", min(arrived_at)::DATE AS day
+  SELECT order_id, "column", (min(arrived_at) AT TIME ZONE 'UTC')::DATE AS day
   FROM cells WHERE value IS NOT NULL GROUP BY ALL
 ),
 key_day AS (
-  SELECT order_id, min(arrived_at)::DATE AS key_day FROM kept_orders GROUP BY ALL
+  SELECT order_id, (min(arrived_at) AT TIME ZONE 'UTC')::DATE AS key_day FROM kept_orders GROUP BY ALL
 ),
 batches AS (
-  SELECT s.arrived_at::DATE AS batch_day, count(DISTINCT s.path) AS n_files, coalesce(sum(n.n), 0) AS n_rows
+  SELECT (s.arrived_at AT TIME ZONE 'UTC')::DATE AS batch_day, count(DISTINCT s.path) AS n_files, coalesce(sum(n.n), 0) AS n_rows
   FROM sheets s LEFT JOIN (SELECT sheet_id, count(*) AS n FROM sheet_rows GROUP BY ALL) n ON n.sheet_id = s.sheet_id
   GROUP BY ALL
 ),
@@ -608,11 +608,11 @@ STREAM_INGEST_SHEETS = CONFORM_SHEETS
 
 STREAM_ARRIVAL_VOLUME = """
 WITH files AS (
-  SELECT s.path, min(s.modified_at)::DATE AS day, min(s.arrived_at) AS arrived_at, sum(coalesce(n.n, 0)) AS n_rows
+  SELECT s.path, (min(s.modified_at) AT TIME ZONE 'UTC')::DATE AS day, min(s.arrived_at) AS arrived_at, sum(coalesce(n.n, 0)) AS n_rows
   FROM sheets s LEFT JOIN (SELECT sheet_id, count(*) AS n FROM sheet_rows GROUP BY ALL) n ON n.sheet_id = s.sheet_id
   GROUP BY s.path
 ),
-f AS (SELECT *, arrived_at > (day + 1)::TIMESTAMPTZ + INTERVAL 72 HOURS AS late FROM files)
+f AS (SELECT *, arrived_at > ((day + 1)::TIMESTAMP AT TIME ZONE 'UTC') + INTERVAL 72 HOURS AS late FROM files)
 SELECT day, count(*) FILTER (WHERE NOT late) AS n_files,
        coalesce(sum(n_rows) FILTER (WHERE NOT late), 0)::BIGINT AS n_rows,
        count(*) FILTER (WHERE late) AS n_late_files,

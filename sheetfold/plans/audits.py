@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetfold.functions.text import NULL_TOKENS, strip_whitespace
+from sheetfold.functions.text import NULL_TOKENS, strip_whitespace, utc_day
 from sheetfold.operators.conform import rows_per_sheet, sheet_layout
 from sheetfold.operators.merge import PATH_PRECEDENCE, kept_order_rows, kept_person_rows, person_key
 from sheetfold.sources.config import ROLE_MARKERS, RecordSchema
@@ -380,11 +380,11 @@ def late_files(sheets: DataFrame) -> DataFrame:
     late = files.filter(F.col("arrived_at") > F.col("modified_at") + F.expr("INTERVAL 24 HOURS"))
     days = late.select(
         "path", "modified_at", "arrived_at",
-        F.explode(F.sequence(F.to_date("modified_at"), F.to_date("arrived_at"))).alias("day"),
+        F.explode(F.sequence(utc_day("modified_at"), utc_day("arrived_at"))).alias("day"),
     )
     others = files.select(
         F.col("path").alias("o_path"), F.col("modified_at").alias("o_mod"), F.col("arrived_at").alias("o_arr"),
-        F.to_date("modified_at").alias("day"),
+        utc_day("modified_at").alias("day"),
     )
     overtaken = (
         days.join(others, "day")
