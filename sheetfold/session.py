@@ -70,12 +70,31 @@ def _local_checkpoint_root(spark: SparkSession) -> str:
 _SHIPPED: set[str] = set()
 
 
+def _workers_import(spark: SparkSession) -> bool:
+    """True when a Python worker can already import this package."""
+    import importlib.util
+
+    import pyarrow as pa
+
+    def probe(batches):
+        ok = importlib.util.find_spec("sheetfold") is not None
+        for _ in batches:
+            pass
+        yield pa.RecordBatch.from_pydict({"ok": [ok]})
+
+    try:
+        return all(r.ok for r in spark.range(1).mapInArrow(probe, "ok boolean").collect())
+    except Exception:
+        return False
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
-    Workbook decoding and encoding run library code inside tasks; the
-    package is zipped from where the driver imports it and added with
-    ``addPyFile``, so executors need no separate install.
+    Workbook decoding and encoding run library code inside tasks.  Where the
+    package is installed on the executors, or given with ``--py-files``,
+    nothing is done; otherwise it is zipped from where the driver imports it
+    and added with ``addPyFile``, which serves it from the driver.
     """
     import zipfile
 
@@ -83,6 +102,9 @@ def ship_package(spark: SparkSession) -> None:
     app = sc.applicationId
     if app in _SHIPPED:
         return
+    if _workers_import(spark):
+        _SHIPPED.add(app)
+        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     base = os.path.dirname(pkg_dir)
     fd, archive = tempfile.mkstemp(prefix="sheetfold-", suffix=".zip")
