@@ -28,6 +28,8 @@ from sheetfold.operators.conform import clean_names, conform_sheets, header_conf
 from sheetfold.operators.merge import (
     PATH_PRECEDENCE,
     enrich_orders,
+    keep_first_per_sheet,
+    merge_first_non_null,
     kept_order_rows,
     kept_person_rows,
     merge_orders,
@@ -79,6 +81,42 @@ def merged_tables(
     return orders, people
 
 
+def write_merged_tables(
+    clean: DataFrame,
+    schema: RecordSchema,
+    path: str,
+    key: Sequence[str] | None = None,
+    precedence: Sequence[str] = PATH_PRECEDENCE,
+) -> tuple[DataFrame, DataFrame]:
+    """(orders, people) from one pass over the staged rows, written once under ``path``.
+
+    A row is either an order row or an ID-less person row, so both merges run
+    as one: one dedupe window and one first-non-null aggregation keyed by
+    (branch, key), over a single scan of the source.  The merged records are
+    written with their branch and read back twice; the branch filter then
+    reaches the Parquet scan.
+    """
+    key = tuple(key or person_key(schema))
+    s = schema
+    is_order = F.col(s.id_col).isNotNull()
+    has_key = F.lit(True)
+    for k in key:
+        has_key = has_key & F.col(k).isNotNull()
+    rows = clean.filter(is_order | has_key).withColumn("_branch", F.when(is_order, "order").otherwise("person"))
+    slots = [F.when(is_order, F.col(s.id_col)).alias("_k0")] + [
+        F.when(~is_order, F.col(k)).alias(f"_k{i + 1}") for i, k in enumerate(key)
+    ]
+    rows = rows.select("*", *slots)
+    kcols = [f"_k{i}" for i in range(len(key) + 1)]
+    kept = keep_first_per_sheet(rows, ["_branch", *kcols])
+    merged = merge_first_non_null(kept, ["_branch", *kcols], s.names, precedence)
+    merged.select("_branch", *s.names).write.mode("errorifexists").parquet(path)
+    back = clean.sparkSession.read.parquet(path)
+    orders = back.filter(F.col("_branch") == "order").select(*s.names)
+    people = back.filter(F.col("_branch") == "person").select(*s.names)
+    return orders, people
+
+
 def report_from_merged(orders: DataFrame, people: DataFrame, schema: RecordSchema, key: Sequence[str] | None = None) -> DataFrame:
     """Orders with ID and both names, gaps filled from people.
 
@@ -117,6 +155,7 @@ def run_report(
     requests: DataFrame | None = None,
     key: Sequence[str] | None = None,
     stage_rows: bool = False,
+    one_pass: bool = False,
 ) -> DataFrame:
     """Quarantine, merge and write the sorted report under ``out_dir``.
 
@@ -125,11 +164,20 @@ def run_report(
     (conformed rows with cleaned names), which both merge branches then
     read.  Without it the two branches each scan the source, which costs
     less than writing and re-reading the rows, and Catalyst prunes each scan
-    to the columns its branch needs.  Returns the written report.
+    to the columns its branch needs.  With ``one_pass`` both merges run over
+    one scan and the merged records are written to ``merged`` first
+    (``write_merged_tables``); that saves a scan and conform pass where they
+    dominate, at the cost of one write.  Returns the written report.
     """
     header_conflicts(sheets, schema).write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine"))
     clean = staged_rows(sheets, rows, schema)
     if stage_rows:
         clean = stage(clean, os.path.join(out_dir, "staged"))
-    report = build_report(clean, schema, requests, key)
+    if one_pass:
+        if requests is not None:
+            clean = filter_by_names(clean, requests, schema)
+        orders, people = write_merged_tables(clean, schema, os.path.join(out_dir, "merged"), key)
+        report = report_from_merged(orders, people, schema, key)
+    else:
+        report = build_report(clean, schema, requests, key)
     return write_sorted_report(report, schema, os.path.join(out_dir, "report"))

@@ -156,3 +156,13 @@ def test_heavy_person_keys_are_split(spark):
     assert sorted(tuple(r) for r in split.select(*cols).collect()) == sorted(tuple(r) for r in plain.select(*cols).collect())
     assert split.count() == 41
     assert split.filter(F.col("location") == "Walk-in").count() == 40
+
+
+def test_one_pass_report_equals_two_branches(spark):
+    schema, sheets, rows = _golden(spark)
+    # Made-up request lines.
+    requests = load_name_requests(requests_df(spark, ["ADA\tstone", "Boris Vale extra"]))
+    for req in (None, requests):
+        two = P.run_report(sheets, rows, schema, work_dir(spark, "t_two"), requests=req)
+        one = P.run_report(sheets, rows, schema, work_dir(spark, "t_one"), requests=req, one_pass=True)
+        assert sorted(tuple(r) for r in one.collect()) == sorted(tuple(r) for r in two.collect())
