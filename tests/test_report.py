@@ -166,3 +166,23 @@ def test_one_pass_report_equals_two_branches(spark):
         two = P.run_report(sheets, rows, schema, work_dir(spark, "t_two"), requests=req)
         one = P.run_report(sheets, rows, schema, work_dir(spark, "t_one"), requests=req, one_pass=True)
         assert sorted(tuple(r) for r in one.collect()) == sorted(tuple(r) for r in two.collect())
+
+
+def test_report_ignores_partitioning(spark):
+    schema, sheets, rows = _golden(spark)
+    base = sorted(tuple(r) for r in P.build_report(P.staged_rows(sheets, rows, schema), schema).collect())
+    for n in (1, 3, 7):
+        shuffled = rows.repartition(n).sortWithinPartitions(F.rand(n))
+        got = sorted(tuple(r) for r in P.build_report(P.staged_rows(sheets.repartition(n), shuffled, schema), schema).collect())
+        assert got == base
+
+
+def test_report_ids_unique_on_corpus(spark, data_dir):
+    import os
+
+    from sheetfold.jobs.context import Context
+
+    ctx = Context(spark, os.path.join(data_dir, "sf0.001"))
+    report = P.build_report(ctx.clean(), ctx.schema)
+    assert report.count() == report.select("order_id").distinct().count() > 0
+    assert report.filter(F.col("first_name").isNull() | F.col("last_name").isNull()).count() == 0
