@@ -209,3 +209,11 @@ def quarantine_sheets(spark: SparkSession, folder: str) -> DataFrame:
 def results_by_site(spark: SparkSession, folder: str) -> DataFrame:
     ctx = Context(spark, folder)
     return A.results_by_site(P.build_report(ctx.clean(), ctx.schema), ctx.schema)
+
+
+def person_directory(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = Context(spark, folder)
+    clean = ctx.clean()
+    orders, people = P.merged_tables(clean, ctx.schema)
+    report = P.report_from_merged(orders, people, ctx.schema)
+    return A.person_directory(people, report, clean, ctx.schema)

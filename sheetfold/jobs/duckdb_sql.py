@@ -683,3 +683,11 @@ QUARANTINE_SHEETS = _with(CONFORMED_CTE) + (
 RESULTS_BY_SITE = _with(CLEAN_CTE, report_sql()) + (
     "SELECT site, result, count(*) AS n_orders FROM report GROUP BY site, result"
 )
+
+PERSON_DIRECTORY = _with(CLEAN_CTE, report_sql()) + (
+    "SELECT p.first_name, p.last_name, p.dob, p.phone, p.email, "
+    "(SELECT count(*) FROM report r WHERE r.first_name = p.first_name AND r.last_name = p.last_name) "
+    "AS n_report_orders, "
+    "(SELECT count(DISTINCT c.dob) FROM clean c WHERE c.first_name = p.first_name AND c.last_name = p.last_name) "
+    "AS n_dobs FROM people p"
+)

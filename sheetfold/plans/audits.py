@@ -613,3 +613,28 @@ def results_by_site(report: DataFrame, schema: RecordSchema) -> DataFrame:
     return report.groupBy(
         F.col(s.column("location")).alias("site"), F.col(s.column("test-result")).alias("result")
     ).agg(F.count(F.lit(1)).alias("n_orders"))
+
+
+def person_directory(people: DataFrame, report: DataFrame, clean: DataFrame, schema: RecordSchema) -> DataFrame:
+    """Every merged person with their report orders, birth-date variants and contacts.
+
+    Shows, before the person key is widened, which people merge namesakes
+    (``n_dobs`` above one) and how many report orders borrow their details.
+    """
+    s = schema
+    key = [s.first_col, s.last_col]
+    orders = report.groupBy(*key).agg(F.count(F.lit(1)).alias("n_report_orders"))
+    named = clean.filter(F.col(s.first_col).isNotNull() & F.col(s.last_col).isNotNull())
+    dobs = named.filter(F.col(s.dob_col).isNotNull()).select(*key, s.dob_col).distinct().groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n_dobs")
+    )
+    return (
+        people.select(*key, s.dob_col, s.column("phone"), s.column("email"))
+        .join(orders, key, "left")
+        .join(dobs, key, "left")
+        .select(
+            F.col(s.first_col).alias("first_name"), F.col(s.last_col).alias("last_name"),
+            F.col(s.dob_col).alias("dob"), F.col(s.column("phone")).alias("phone"), F.col(s.column("email")).alias("email"),
+            F.coalesce("n_report_orders", F.lit(0)).alias("n_report_orders"), F.coalesce("n_dobs", F.lit(0)).alias("n_dobs"),
+        )
+    )
