@@ -35,6 +35,8 @@ BANDS = 48
 BASE = 1.11
 # Registers count steps of BASE below this value; all larger minima share register 0.
 LARGEST = 23.0
+# Ids of candidates are sent to every task up to this many (8 bytes each); more are joined.
+BROADCAST_IDS = 2_000_000
 
 
 def shingle_set(text: bytes | None, words: int) -> np.ndarray:
@@ -137,7 +139,7 @@ def in_bands(classes: DataFrame) -> DataFrame:
     return classes.select("id", "registers").mapInArrow(run, "band long, id long")
 
 
-def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, threshold: int) -> DataFrame:
+def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, threshold: int, staged, name: str) -> DataFrame:
     """The pairs (src, dst) whose sets are at least ``threshold`` percent similar."""
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +171,9 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int,
     sized = pairs.join(side("src", "n_src", "r_src"), "src").join(side("dst", "n_dst", "r_dst"), "dst")
     fits = F.least("n_src", "n_dst") * 100 >= F.greatest("n_src", "n_dst") * threshold
     near = sized.filter(fits).select("src", "dst", "n_src", "r_src", "n_dst", "r_dst").mapInArrow(likely, "src long, dst long")
-    texts = classes.select("id").join(docs, "id").groupBy("id").agg(F.min("text").alias("text"))
+    near = staged(near, name)
+    wanted = near.select(F.col("src").alias("id")).union(near.select("dst")).distinct()
+    texts = docs.join(sent_if_small(wanted), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
     for end, name in (("src", "one"), ("dst", "two")):
         near = near.join(texts.select(F.col("id").alias(end), F.col("text").alias(name)), end)
     return near.select("src", "dst", "one", "two").mapInArrow(similar, "src long, dst long")
@@ -205,7 +209,7 @@ def near_duplicate_groups(
     centres = bands.groupBy("band").agg(F.min("id").alias("src"), F.max("id").alias("last")).filter("src < last").select("band", "src")
     members = staged(bands.join(centres, "band").select("band", "src", F.col("id").alias("dst")), "members")
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    links = staged(confirmed(members.filter("src < dst").select("src", "dst").distinct(), classes, texts, words, threshold), "links")
+    links = staged(confirmed(members.filter("src < dst").select("src", "dst").distinct(), classes, texts, words, threshold, staged, "likely"), "links")
     groups = components(links, os.path.join(work_dir, "first"))
     # Members of one bucket that are still apart may be linked with each other, not with the centre.
     grouped = members.select("band", F.col("dst").alias("id")).join(groups, "id", "left").select("band", "id", F.coalesce("group", "id").alias("group"))
@@ -215,7 +219,7 @@ def near_duplicate_groups(
     two = open_.select("band", F.col("id").alias("dst"), F.col("group").alias("h"))
     rest = one.join(two, "band").filter("g < h").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
     rest = rest.join(members.select("src", "dst").distinct(), ["src", "dst"], "left_anti")
-    more = staged(confirmed(rest, classes, texts, words, threshold), "more_links")
+    more = staged(confirmed(rest, classes, texts, words, threshold, staged, "more_likely"), "more_links")
     if more.limit(1).count():
         groups = components(links.unionByName(more), os.path.join(work_dir, "second"))
     named = classes.select("a", "b", "id").join(groups, "id", "left").select("a", "b", F.coalesce("group", "id").alias("group"))
@@ -225,6 +229,27 @@ def near_duplicate_groups(
     return found.withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)))
 
 
+def sent_if_small(ids: DataFrame) -> DataFrame:
+    """Ids to join with: sent to every task if they are few, else left to a shuffled join."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+def without_near_duplicates(docs: DataFrame, work_dir: str, key: str = "doc_id", text: str = "text", words: int = 5, threshold: int = 80) -> DataFrame:
+    """The texts without those that are linked to a text with a smaller id.
+
+    Of rows that repeat an id, one stays.  Texts without words, and rows with
+    a null id, stay.  ``near_duplicate_groups`` says what is linked.
+    """
+    found = near_duplicate_groups(docs, work_dir, key, text, words, threshold)
+    found.write.parquet(os.path.join(work_dir, "found"))
+    found = docs.sparkSession.read.parquet(os.path.join(work_dir, "found"))
+    gone = sent_if_small(found.filter(~F.col("kept")).select(F.col("id").alias(key)))
+    again = sent_if_small(found.filter("id is not null").groupBy(F.col("id").alias(key)).count().filter("count > 1").select(key))
+    left = docs.join(gone, key, "left_anti")
+    repeated = left.join(again, key, "left_semi").dropDuplicates([key])
+    return left.join(again, key, "left_anti").unionByName(repeated).select(*docs.columns)
+
+
 def components(links: DataFrame, work_dir: str) -> DataFrame:
     """(id, group) for every linked id."""
     nodes = links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
