@@ -11,11 +11,13 @@ Large groups never expand to all pairs:
 
 * texts with equal sets form one class, and one text stands for it;
 * in each bucket of a band, members are compared with one centre only;
-* after that, only members whose groups still differ are compared, which are few.
+* members whose groups still differ then are compared by their registers inside
+  tasks, part by part, and the close ones by their full sets; only links leave them.
 """
 
 from __future__ import annotations
 
+import itertools
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -37,6 +39,8 @@ BASE = 1.11
 LARGEST = 23.0
 # Ids of candidates are sent to every task up to this many (8 bytes each); more are joined.
 BROADCAST_IDS = 2_000_000
+# Members of a bucket that are compared with each other at once.
+PART = 2048
 
 
 def shingle_set(text: bytes | None, words: int) -> np.ndarray:
@@ -213,13 +217,12 @@ def near_duplicate_groups(
     groups = components(links, os.path.join(work_dir, "first"))
     # Members of one bucket that are still apart may be linked with each other, not with the centre.
     grouped = members.select("band", F.col("dst").alias("id")).join(groups, "id", "left").select("band", "id", F.coalesce("group", "id").alias("group"))
-    apart = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("band")
-    open_ = staged(grouped.join(apart, "band"), "open")
-    one = open_.select("band", F.col("id").alias("src"), F.col("group").alias("g"))
-    two = open_.select("band", F.col("id").alias("dst"), F.col("group").alias("h"))
-    rest = one.join(two, "band").filter("g < h").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
-    rest = rest.join(members.select("src", "dst").distinct(), ["src", "dst"], "left_anti")
-    more = staged(confirmed(rest, classes, texts, words, threshold, staged, "more_likely"), "more_links")
+    apart = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n")).filter("low < high")
+    open_ = grouped.join(apart.select("band", "n"), "band").join(classes.select("id", "n_shingles", "registers"), "id")
+    close = staged(linked_but_apart(open_, threshold, exact=False), "close")
+    ids = sent_if_small(close.select("id").distinct())
+    sets = shingle_sets(texts.join(ids, "id", "left_semi"), words)
+    more = staged(linked_but_apart(close.join(open_, ["band", "id"]).join(sets, "id"), threshold, exact=True), "more_links")
     if more.limit(1).count():
         groups = components(links.unionByName(more), os.path.join(work_dir, "second"))
     named = classes.select("a", "b", "id").join(groups, "id", "left").select("a", "b", F.coalesce("group", "id").alias("group"))
@@ -229,6 +232,80 @@ def near_duplicate_groups(
     return found.withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)))
 
 
+def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
+    """(id, shingles): a text's shingle set as bytes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for b in by_bytes(whole, byte_lengths(whole.column(1))):
+                sets = [shingle_set(t, words).tobytes() for t in as_binary(b.column(1)).to_pylist()]
+                yield pa.RecordBatch.from_arrays([b.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
+
+    made = docs.select("id", "text").mapInArrow(run, "id long, shingles binary")
+    return made.groupBy("id").agg(F.min("shingles").alias("shingles"))
+
+
+def linked_but_apart(members: DataFrame, threshold: int, exact: bool) -> DataFrame:
+    """Compare members of one bucket that are in different groups, inside tasks.
+
+    ``members`` has band, id, group, n_shingles, registers and the bucket's
+    size ``n``.  A bucket is cut into parts of about PART members, and each task
+    compares one pair of parts at a time.  By registers alone, the result is
+    the members that are close to another one: (band, id).  If ``exact``,
+    ``members`` has the sets too, and the result is the links: (src, dst).
+    """
+    cut = members.withColumn("parts", F.ceil(F.col("n") / PART).cast("int"))
+    cut = cut.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    dealt = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other")).alias("cell"), "part", "band", "id", "group", "n_shingles", "registers",
+        *(["shingles"] if exact else []),
+    ).repartition("cell").sortWithinPartitions("cell")
+    share = threshold / 100
+    # Five standard deviations below the threshold: true links are not dropped here.
+    least = BAND * BANDS * (share - 5 * np.sqrt(share * (1 - share) / (BAND * BANDS)))
+    names = ["src", "dst"] if exact else ["band", "id"]
+
+    def pairs_of(rows: pa.Table) -> Iterator[tuple[int, int]]:
+        ids, group, size, part = (rows[n].to_numpy() for n in ("id", "group", "n_shingles", "part"))
+        registers = np.frombuffer(b"".join(rows["registers"].to_pylist()), np.uint8).reshape(len(ids), -1)
+        sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"].to_pylist()] if exact else []
+        within, near = part.min() == part.max(), np.zeros(len(ids), bool)
+        for i in range(len(ids) - 1):
+            after = slice(i + 1, None)
+            fits = (group[after] != group[i]) & (100 * np.minimum(size[after], size[i]) >= threshold * np.maximum(size[after], size[i]))
+            at = i + 1 + np.flatnonzero(fits if within else fits & (part[after] != part[i]))
+            at = at[(registers[at] == registers[i]).sum(1) >= least]
+            if not len(at):
+                continue
+            near[i] = near[at] = True
+            if exact:
+                every = np.concatenate([sets[j] for j in at])
+                shared = sets[i][np.minimum(np.searchsorted(sets[i], every), size[i] - 1)] == every
+                both = np.add.reduceat(shared.astype(np.int64), np.cumsum(size[at]) - size[at])
+                yield from ((min(ids[i], j), max(ids[i], j)) for j in ids[at[100 * both >= threshold * (size[at] + size[i] - both)]])
+        if not exact:
+            yield from zip(rows["band"].to_numpy()[near], ids[near])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: pa.Table | None = None
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                new = pa.Table.from_batches([batch])
+                held = new if held is None else pa.concat_tables([held, new])
+            if held is None or not held.num_rows:
+                continue
+            cell = held["cell"].to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(cell)) + 1).tolist(), len(cell)]
+            if batch is not None:
+                edges.pop()  # the last cell may go on in the next batch
+            found = [p for a, b in itertools.pairwise(edges) for p in pairs_of(held.slice(a, b - a))]
+            held = held.slice(edges[-1])
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names)
+
+    return dealt.mapInArrow(compare, ", ".join(f"{n} long" for n in names)).distinct()
+
+
 def sent_if_small(ids: DataFrame) -> DataFrame:
     """Ids to join with: sent to every task if they are few, else left to a shuffled join."""
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
