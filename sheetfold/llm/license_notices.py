@@ -4,7 +4,8 @@ A text is compared as a whole, line by line and sentence by sentence, because
 notices stand alone as well as inside other text.  Passages and templates are
 normalised to lower-case words; their similarity is the Dice coefficient of
 their sets of word pairs.  A similarity of t needs sizes within a factor of
-(2 - t) / t, so most templates are ruled out by size alone.
+(2 - t) / t, so most templates are ruled out by size alone; texts without any of
+the templates' telling words are ruled out before that.
 """
 
 from __future__ import annotations
@@ -46,10 +47,32 @@ def pairs_of(notice: str) -> set[str]:
     return {f"{a} {b}" for a, b in zip(words, words[1:])}
 
 
+def telling_words(pairs: set[str], least: float) -> list[str]:
+    """Long words of a template, at least one of which is in every passage that is similar enough.
+
+    Such a passage has more than ``least`` / (2 - ``least``) of the template's
+    pairs, or just as many; so words in more than the rest can't all be missing.
+    """
+    chosen, missing = [], set(pairs)
+    for word in sorted({w for p in pairs for w in p.split()}, key=lambda w: (-len(w), w)):
+        if len(pairs) - len(missing) > len(pairs) * (1 - least / (2 - least)):
+            break
+        chosen.append(word)
+        missing = {p for p in missing if word not in p.split()}
+    return chosen
+
+
 def passages(text: Column) -> Column:
     """The whole text, its lines and its sentences, as lower-case words with single spaces."""
-    pieces = F.concat(F.split(text, r"(?<=[.!?])\s+|\n"), F.split(text, r"\n"), F.array(text))
-    return F.transform(F.array_distinct(pieces), lambda p: F.trim(F.regexp_replace(F.lower(p), r"[^\p{L}\p{N}]+", " ")))
+    marked = F.regexp_replace(F.lower(text), r"(?<=[.!?])[\s&&[^\n]]+", "\t")  # a tab ends a sentence
+    plain = F.regexp_replace(marked, r"[^\p{L}\p{N}\n\t]+", " ")
+
+    def cut(plain: Column) -> Column:
+        joined = F.translate(plain, "\t", " ")
+        pieces = F.concat(F.split(plain, r"[\n\t]"), F.split(joined, r"\n"), F.array(F.translate(joined, "\n", " ")))
+        return F.array_distinct(F.transform(pieces, lambda p: F.trim(F.regexp_replace(p, " {2,}", " "))))
+
+    return F.element_at(F.transform(F.array(plain), cut), 1)
 
 
 def word_pairs(passage: Column) -> Column:
@@ -83,6 +106,8 @@ def find_licenses(
     smallest, largest = min(len(p) for _, p in templates) / factor, max(len(p) for _, p in templates) * factor
     known = F.array(*[F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, p)).alias("pairs")) for name, p in templates])
 
+    telling = "|".join(sorted({w for _, p in templates for w in telling_words(set(p), least)}))
+
     def best(candidate: Column) -> Column:
         size = F.size(candidate["pairs"])
         near = F.filter(known, lambda t: (F.size(t["pairs"]) * factor >= size) & (size * factor >= F.size(t["pairs"])))
@@ -95,7 +120,13 @@ def find_licenses(
     def spaces(passage: Column) -> Column:
         return F.length(passage) - F.length(F.replace(passage, F.lit(" "), F.lit("")))
 
-    long = F.filter(passages(F.coalesce(F.col(f"`{text}`"), F.lit(""))), lambda p: spaces(p) >= smallest)
+    def fits(passage: Column) -> Column:
+        """False only where no template can be similar: a passage has at least as many word pairs as different words, less one."""
+        few = (spaces(passage) <= largest) | (F.size(F.array_distinct(F.split(passage, " "))) - 1 <= largest)
+        return (spaces(passage) >= smallest) & passage.rlike(telling) & few
+
+    body = F.col(f"`{text}`")
+    long = F.filter(passages(F.when(F.lower(body).rlike(telling), body).otherwise("")), fits)
     paired = F.transform(long, lambda p: F.struct(p.alias("passage"), word_pairs(p).alias("pairs")))
     sized = F.filter(paired, lambda c: F.size(c["pairs"]).between(smallest, largest))
     matches = F.filter(F.transform(sized, best), lambda m: m["dice"] >= least)
