@@ -47,12 +47,13 @@ def map_texts(
     keep: Sequence[str] | None,
     make: Callable[[], Callable[[list], dict[str, pa.Array]]],
     fields: Sequence[T.StructField],
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """One output row per input row: ``doc`` (the kept columns) and ``fields``.
 
     ``make`` runs once per task and returns the function that turns a list of
     texts (bytes, or None) into columns.  ``keep`` lists the columns to carry;
-    None carries them all.
+    None carries them all.  ``batch_bytes`` of text are handled at once.
     """
     ship_package(df.sparkSession)
     keep = list(df.columns if keep is None else keep)
@@ -62,7 +63,7 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = make()
         for whole in batches:
-            for batch in by_bytes(whole, byte_lengths(whole.column(1))):
+            for batch in by_bytes(whole, byte_lengths(whole.column(1)), batch_bytes):
                 doc = batch.column(0)
                 made = apply(as_binary(batch.column(1)).to_pylist())
                 yield pa.RecordBatch.from_arrays([doc, *(made[n] for n in names)], ["doc", *names])

@@ -23,6 +23,7 @@ from sheetfold.llm.batches import as_binary, byte_lengths, by_bytes, map_texts
 from sheetfold.session import ship_package
 
 UNDETERMINED = "und"
+BATCH_BYTES = 1 << 20  # a word takes some hundred bytes while shares are estimated
 SLOTS = 1 << 16
 # ASCII letters stay, other ASCII becomes a space, and bytes of longer characters stay.
 LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -220,4 +221,4 @@ def identify_languages(
         T.StructField("lang_pred", T.StringType()), T.StructField("share", T.DoubleType()), T.StructField("score", T.DoubleType()),
         T.StructField("languages", T.ArrayType(T.StructType([T.StructField("lang", T.StringType()), T.StructField("share", T.DoubleType())]))),
     ]
-    return map_texts(docs, text, keep, lambda: LanguageMixer(shared.value, penalty), fields)
+    return map_texts(docs, text, keep, lambda: LanguageMixer(shared.value, penalty), fields, BATCH_BYTES)
