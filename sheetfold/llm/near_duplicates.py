@@ -41,6 +41,8 @@ LARGEST = 23.0
 BROADCAST_IDS = 2_000_000
 # Members of a bucket that are compared with each other at once.
 PART = 2048
+# Text whose shingles a task holds at once; a longer single text is a batch of its own.
+BATCH_BYTES = 2 << 20
 
 
 def shingle_set(text: bytes | None, words: int) -> np.ndarray:
@@ -110,7 +112,7 @@ def sketch_texts(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in by_bytes(whole, byte_lengths(whole.column(1))):
+            for batch in by_bytes(whole, byte_lengths(whole.column(1)), BATCH_BYTES):
                 sets = [shingle_set(t, words) for t in as_binary(batch.column(1)).to_pylist()]
                 sizes = np.fromiter(map(len, sets), np.int64, len(sets))
                 full = np.flatnonzero(sizes)
@@ -159,7 +161,7 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int,
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, last_set = None, None
         for whole in batches:
-            for b in by_bytes(whole, byte_lengths(whole.column(2)) + byte_lengths(whole.column(3))):
+            for b in by_bytes(whole, byte_lengths(whole.column(2)) + byte_lengths(whole.column(3)), BATCH_BYTES):
                 keep = []
                 for src, one, two in zip(b.column(0).to_pylist(), *(as_binary(b.column(i)).to_pylist() for i in (2, 3))):
                     if src != last:
@@ -237,7 +239,7 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for b in by_bytes(whole, byte_lengths(whole.column(1))):
+            for b in by_bytes(whole, byte_lengths(whole.column(1)), BATCH_BYTES):
                 sets = [shingle_set(t, words).tobytes() for t in as_binary(b.column(1)).to_pylist()]
                 yield pa.RecordBatch.from_arrays([b.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
 
