@@ -131,7 +131,7 @@ def mixture_shares(logs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, allo
 class LanguageMixer:
     """Estimates language shares of texts with one model; remembers the words it has scored."""
 
-    def __init__(self, model: LanguageModel, penalty: float, rounds: int = 8, remembered: int = 400_000):
+    def __init__(self, model: LanguageModel, penalty: float, rounds: int = 8, remembered: int = 100_000):
         self.model, self.penalty, self.rounds, self.remembered = model, penalty, rounds, remembered
         self.table = np.vstack([model.log_probs, np.zeros((1, len(model.languages)), np.float32)])
         self.ids: dict[bytes, int] = {}

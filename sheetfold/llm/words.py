@@ -6,6 +6,9 @@ from collections.abc import Sequence
 
 import numpy as np
 
+# Words whose hashes a task keeps; each takes some 150 bytes for as long as the worker lives.
+REMEMBERED = 200_000
+
 
 class _Hashes(dict):
     """Word -> 64-bit hash, remembered while few enough words are held."""
@@ -13,7 +16,7 @@ class _Hashes(dict):
     def __missing__(self, word: bytes) -> int:
         from xxhash import xxh3_64_intdigest
 
-        if len(self) >= 1_000_000:
+        if len(self) >= REMEMBERED:
             self.clear()
         value = self[word] = xxh3_64_intdigest(word)
         return value
