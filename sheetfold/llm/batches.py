@@ -59,14 +59,19 @@ def map_texts(
     keep = list(df.columns if keep is None else keep)
     schema = T.StructType([T.StructField("doc", df.select(*keep).schema, False), *fields])
     names = [f.name for f in fields]
+    at = keep.index(text) if text in keep else None  # a text that is kept anyway is sent once
+
+    def texts_of(batch: pa.RecordBatch) -> pa.Array:
+        return batch.column(1) if at is None else batch.column(0).field(at)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = make()
         for whole in batches:
-            for batch in by_bytes(whole, byte_lengths(whole.column(1)), batch_bytes):
+            for batch in by_bytes(whole, byte_lengths(texts_of(whole)), batch_bytes):
                 doc = batch.column(0)
-                made = apply(as_binary(batch.column(1)).to_pylist())
+                made = apply(as_binary(texts_of(batch)).to_pylist())
                 yield pa.RecordBatch.from_arrays([doc, *(made[n] for n in names)], ["doc", *names])
 
     carried = F.struct(*[F.col(f"`{c}`") for c in keep]) if keep else F.struct(F.lit(0).alias("_"))
-    return df.select(carried.alias("doc"), F.col(f"`{text}`").alias("text")).mapInArrow(run, schema)
+    sent = [carried.alias("doc"), *([F.col(f"`{text}`").alias("text")] if at is None else [])]
+    return df.select(*sent).mapInArrow(run, schema)

@@ -24,6 +24,8 @@ from sheetfold.llm.fm_index import FMIndex
 
 # A-Z become a-z, other ASCII but digits becomes a space, all else is part of a word.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
+# Text indexed at once; its words and their index take several times as much.
+BATCH_BYTES = 2 << 20
 SPAN = T.StructType([T.StructField("start", T.LongType()), T.StructField("length", T.LongType())])
 
 
@@ -125,10 +127,10 @@ def find_benchmark(
 
         if found is None:
             carried = keep if blocks == 1 else list(dict.fromkeys([*keep, text]))
-            found = map_texts(docs, text, carried, make, fields)
+            found = map_texts(docs, text, carried, make, fields, BATCH_BYTES)
         else:
             before = found.select("*", F.col(f"doc.`{text}`").alias("text"))
-            after = map_texts(before, "text", ["doc", "spans", "items"], make, fields)
+            after = map_texts(before, "text", ["doc", "spans", "items"], make, fields, BATCH_BYTES)
             found = after.select(
                 "doc.doc", "n_words", merged_spans(F.concat("doc.spans", "spans")).alias("spans"),
                 F.array_sort(F.array_union("doc.items", "items")).alias("items"),

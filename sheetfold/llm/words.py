@@ -7,7 +7,7 @@ from collections.abc import Sequence
 import numpy as np
 
 # Words whose hashes a task keeps; each takes some 150 bytes for as long as the worker lives.
-REMEMBERED = 200_000
+REMEMBERED = 60_000
 
 
 class _Hashes(dict):
