@@ -21,7 +21,7 @@ def _conformed(ctx: Context) -> DataFrame:
 
 def name_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     ctx = Context(spark, folder)
-    return A.name_spelling_variants(_conformed(ctx), ctx.clean(), ctx.schema)
+    return A.name_spelling_variants(_conformed(ctx), ctx.schema)
 
 
 def namesake_conflicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetfold.functions.text import NULL_TOKENS, strip_whitespace, utc_day
-from sheetfold.operators.conform import rows_per_sheet, sheet_layout
+from sheetfold.operators.conform import clean_names, rows_per_sheet, sheet_layout
 from sheetfold.operators.merge import PATH_PRECEDENCE, kept_order_rows, kept_person_rows, person_key
 from sheetfold.sources.config import ROLE_MARKERS, RecordSchema
 
@@ -28,13 +28,14 @@ def _header(schema: RecordSchema, column: str) -> str:
 # --- names -----------------------------------------------------------------
 
 
-def name_spelling_variants(conformed: DataFrame, clean: DataFrame, schema: RecordSchema) -> DataFrame:
-    """Cleaned names typed in two or more raw spellings, with the counts."""
+def name_spelling_variants(conformed: DataFrame, schema: RecordSchema) -> DataFrame:
+    """Cleaned names typed in two or more raw spellings, with the counts.
+
+    Rows are counted by raw spelling first, so each spelling is cleaned once.
+    """
     s = schema
-    raw = conformed.select("sheet_id", "row_idx", F.col(s.first_col).alias("raw_first"), F.col(s.last_col).alias("raw_last"))
-    pairs = clean.select("sheet_id", "row_idx", s.first_col, s.last_col).join(raw, ["sheet_id", "row_idx"])
-    pairs = pairs.filter(F.col(s.first_col).isNotNull() & F.col(s.last_col).isNotNull())
-    per_raw = pairs.groupBy(s.first_col, s.last_col, "raw_first", "raw_last").agg(F.count(F.lit(1)).alias("n"))
+    per_raw = clean_names(conformed.groupBy(s.first_col, s.last_col).agg(F.count(F.lit(1)).alias("n")), s)
+    per_raw = per_raw.filter(F.col(s.first_col).isNotNull() & F.col(s.last_col).isNotNull())
     return (
         per_raw.groupBy(s.first_col, s.last_col)
         .agg(F.count(F.lit(1)).alias("n_spellings"), F.sum("n").alias("n_rows"))
