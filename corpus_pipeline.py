@@ -22,9 +22,12 @@ from sheetfold.session import work_dir
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts in some language; null texts and texts without letters go."""
+    """Texts in some language; null texts and texts without letters go.
+
+    Without labels to learn from no language is found, so letters alone decide.
+    """
     found = identify_languages(docs, fit_languages(docs))
-    return found.filter(F.col("lang_pred") != UNDETERMINED).select("doc.*")
+    return found.filter((F.col("lang_pred") != UNDETERMINED) | F.col("doc.text").rlike(r"\p{L}")).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
