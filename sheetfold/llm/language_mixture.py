@@ -25,6 +25,7 @@ from sheetfold.session import ship_package
 UNDETERMINED = "und"
 BATCH_BYTES = 1 << 20  # a word takes some hundred bytes while shares are estimated
 SLOTS = 1 << 16
+HASHES = 1 << 48  # so fine that a share of even a huge language's rows is not rounded to none
 # ASCII letters stay, other ASCII becomes a space, and bytes of longer characters stay.
 LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 # Punctuation, signs and digits beyond ASCII that would otherwise count as letters.
@@ -65,22 +66,40 @@ def trigram_slots(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.where(inside, slots, -1), starts
 
 
+def rows_of_each(sizes: Sequence[int], max_rows: int) -> float:
+    """The most rows that each language may give, if smaller ones give all and the sum is to be ``max_rows``."""
+    left = max_rows
+    for i, n in enumerate(sorted(sizes)):
+        most = left / (len(sizes) - i)
+        if n > most:
+            return most
+        left -= n
+    return float(max(sizes, default=0))
+
+
 def fit_languages(
     labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
     max_rows: int = 40_000, max_languages: int = 400,
 ) -> LanguageModel:
     """Learn trigram probabilities from at most about ``max_rows`` labelled rows.
 
-    Rows are chosen by a hash of ``key``, so the same rows are chosen each
-    time.  Rows without text or language are left out.  The counts are summed
-    per language inside Spark; a model of more than ``max_languages``
-    languages is refused, since its table goes to every task.
+    Each language gives all its rows, or about as many as any other one, so
+    that rare languages are learned in tables of every size.  Rows are chosen by
+    a hash of ``key``, so the same rows are chosen each time.  Rows without
+    text or language are left out.  The counts are summed per language inside
+    Spark; more than ``max_languages`` languages are refused, since the model's
+    table goes to every task.
     """
     spark = labelled.sparkSession
     ship_package(spark)
     rows = labelled.filter(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    share = min(1.0, max_rows / max(1, rows.count()))
-    chosen = rows.filter(F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit(11)), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sizes = {r[0]: r[1] for r in rows.groupBy(F.col(lang)).count().limit(max_languages + 1).collect()}
+    if len(sizes) > max_languages:
+        raise ValueError(f"more than {max_languages} languages")
+    most = rows_of_each(list(sizes.values()), max_rows)
+    large = [F.lit(x) for name, n in sizes.items() if n > most for x in (name, int(HASHES * most / n))]
+    below = F.coalesce(F.create_map(*large)[F.col(lang)], F.lit(HASHES)) if large else F.lit(HASHES)
+    chosen = rows.filter(F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit(11)), F.lit(HASHES)) < below)
 
     def count(batches):
         sums: dict[str, np.ndarray] = {}
@@ -100,9 +119,7 @@ def fit_languages(
     counted = chosen.select(F.col(lang), F.col(text)).mapInArrow(count, "lang string, slot bigint, n bigint")
     table = counted.groupBy("lang", "slot").agg(F.sum("n").alias("n")).groupBy("lang").agg(
         F.collect_list("slot").alias("slots"), F.collect_list("n").alias("counts")
-    ).limit(max_languages + 1).collect()  # at most SLOTS pairs for each language
-    if len(table) > max_languages:
-        raise ValueError(f"more than {max_languages} languages")
+    ).collect()  # at most SLOTS pairs for each language
     table.sort(key=lambda r: r.lang)
     counts = np.zeros((SLOTS, len(table)))
     for i, row in enumerate(table):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import keep_languages
 from sheetfold.llm.decontamination import find_benchmark
 from sheetfold.llm.jobs import URL_RULES
-from sheetfold.llm.language_mixture import fit_languages, identify_languages
+from sheetfold.llm.language_mixture import fit_languages, identify_languages, rows_of_each
 from sheetfold.llm.language_model import score_texts
 from sheetfold.llm.license_notices import find_licenses
 from sheetfold.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
@@ -179,6 +179,14 @@ def test_languages(spark, data_dir, docs, none):
     assert identify_languages(none, fit_languages(none)).count() == 0
 
 
+def test_rare_languages_are_learned(spark):
+    common = spark.range(20_000).selectExpr("id AS doc_id", "'the house' AS text", "if(id % 50 = 0, 'fr', 'en') AS lang")
+    rare = spark.range(20_000, 20_003).selectExpr("id AS doc_id", "concat('das haus ', repeat('x', id - 20000)) AS text", "'de' AS lang")
+    model = fit_languages(common.union(rare), max_rows=100)
+    assert model.languages == ("de", "en", "fr")
+    assert rows_of_each([20_000, 3, 400], 100) == 48.5 and rows_of_each([5, 7], 100) == 7 and rows_of_each([], 100) == 0
+
+
 def test_texts_without_labels_stay(spark, docs):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     for table in (docs, unlabelled):
