@@ -1,7 +1,8 @@
 """Find licence notices in texts by their similarity to known notices.
 
-A text is compared as a whole, line by line and sentence by sentence, because
-notices stand alone as well as inside other text.  Passages and templates are
+A text is compared as a whole and by its paragraphs, lines and sentences, because
+notices stand alone as well as inside other text, on one line or wrapped over
+several.  Passages and templates are
 normalised to lower-case words; their similarity is the Dice coefficient of
 their sets of word pairs.  A similarity of t needs sizes within a factor of
 (2 - t) / t, so most templates are ruled out by size alone; texts without any of
@@ -63,14 +64,20 @@ def telling_words(pairs: set[str], least: float) -> list[str]:
 
 
 def passages(text: Column) -> Column:
-    """The whole text, its lines and its sentences, as lower-case words with single spaces."""
-    marked = F.regexp_replace(F.lower(text), r"(?<=[.!?])[\s&&[^\n]]+", "\t")  # a tab ends a sentence
+    """The whole text, its paragraphs, lines and sentences, as lower-case words with single spaces.
+
+    Lines without words, such as empty ones in a comment block, end a paragraph.
+    A sentence may go on over several lines, but not into the next paragraph.
+    """
+    marked = F.regexp_replace(F.lower(text), r"(?<=[.!?])(?=\s)", "\t")  # a tab ends a sentence
     plain = F.regexp_replace(marked, r"[^\p{L}\p{N}\n\t]+", " ")
 
     def cut(plain: Column) -> Column:
         joined = F.translate(plain, "\t", " ")
-        pieces = F.concat(F.split(plain, r"[\n\t]"), F.split(joined, r"\n"), F.array(F.translate(joined, "\n", " ")))
-        return F.array_distinct(F.transform(pieces, lambda p: F.trim(F.regexp_replace(p, " {2,}", " "))))
+        pieces = F.concat(
+            F.split(plain, r"[\n\t]"), F.split(joined, r"\n"), F.split(plain, r"\t|\n *\n"), F.split(joined, r"\n *\n"), F.array(joined)
+        )
+        return F.array_distinct(F.transform(pieces, lambda p: F.trim(F.regexp_replace(F.translate(p, "\n", " "), " {2,}", " "))))
 
     return F.element_at(F.transform(F.array(plain), cut), 1)
 

@@ -1,6 +1,7 @@
 """Every operator against a plain version of its rule, on small made-up rows."""
 
 import os
+import textwrap
 from collections import Counter, defaultdict
 from math import log10
 
@@ -13,7 +14,7 @@ from sheetfold.llm.decontamination import find_benchmark
 from sheetfold.llm.jobs import URL_RULES
 from sheetfold.llm.language_mixture import fit_languages, identify_languages, rows_of_each
 from sheetfold.llm.language_model import score_texts
-from sheetfold.llm.license_notices import find_licenses
+from sheetfold.llm.license_notices import NOTICES, find_licenses
 from sheetfold.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from sheetfold.llm.neighbours import search_neighbours
 from sheetfold.llm.packing import Limits, pack_texts
@@ -205,6 +206,20 @@ def test_license_notices(spark, docs, none):
     assert find_licenses(none).count() == 0 and find_licenses(docs, notices=[("X", "one")]).count() == len(TEXTS)
 
 
+def test_wrapped_license_notices(spark):
+    before, after = "Some words about a house and its garden.\nThey go on for a while", "Then other things follow, line by line.\n" * 5
+    rows = []
+    for name, notice in NOTICES:
+        for mark in ("", "# ", " * "):  # plain text and comments
+            lines = textwrap.wrap(notice, 40 if len(notice) < 80 else 72)
+            whole = "\n".join(mark + x for x in [*before.split("\n"), "", *lines, "", *after.split("\n")])
+            rows.append((name, whole))
+    # Without an empty line around it, a notice still ends with its sentence.
+    rows.append(("MIT", "A small library.\nReleased under the\nMIT License. It reads tables\nand writes them."))
+    found = find_licenses(spark.createDataFrame(rows, "name string, text string")).collect()
+    assert [(r.doc.name, r.license) for r in found if r.license != r.doc.name] == []
+
+
 def test_url_rules_and_terms(spark):
     cases = {
         "http://A.Example.NET/en/x?q#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
