@@ -2,8 +2,10 @@
 
 The vocabulary has strict terms, one of which rejects a URL, and soft terms,
 of which several different ones must occur.  One Aho-Corasick pass finds all
-terms; a hit counts only between boundaries, so ``bet`` is not found in
-``alphabet``.
+terms and their plurals.  A hit counts between boundaries, so ``bet`` is not
+found in ``alphabet``, or as part of a name that terms and linking words fill
+from end to end, as in ``bestfreebets``.  Stems are strict terms that
+hardly any other word starts or ends with; one boundary is enough for them.
 """
 
 from __future__ import annotations
@@ -18,13 +20,31 @@ from pyspark.sql import types as T
 
 from sheetfold.llm.batches import map_texts
 
-# Terms that mark a page as unwanted on their own.
-STRICT_TERMS = ("porn", "porno", "xxx", "hentai", "escorts", "camgirls", "warez", "keygen", "phishing")
+# Parts of words that mark a page as unwanted at the start or end of a word.
+STRICT_STEMS = ("porn", "porno", "hentai", "xvideo", "xhamster", "camgirl", "camwhore", "blowjob", "handjob", "cumshot", "gangbang", "warez")
+# Words that start or end with a stem by chance: places in France, and Thai names.
+HARMLESS = ("pornic", "pornichet", "pornchai", "pornpimol", "pornsak", "pornthip", "duangporn", "siriporn", "somporn", "suporn", "wilaiporn")
+# Terms that mark a page as unwanted on their own, as whole words.
+STRICT_TERMS = (
+    "xxx", "escorts", "keygen", "phishing", "creampie", "deepthroat", "milf", "nsfw", "sexcam", "sexchat", "sexshop", "sextube", "upskirt",
+)
 # Terms that are common in unwanted pages, but also in others.
 SOFT_TERMS = (
-    "adult", "bet", "bonus", "casino", "cams", "cheap", "crack", "dating", "free", "gamble", "jackpot",
-    "loan", "nude", "pills", "poker", "replica", "sex", "slots", "torrent", "viagra", "win",
+    # Adult pages and dating
+    "adult", "amateur", "bdsm", "boobs", "busty", "cams", "dating", "dildo", "erotic", "erotica", "escort", "fetish", "flirt", "fuck", "hardcore",
+    "hookup", "horny", "kinky", "naked", "naughty", "nude", "onlyfans", "playboy", "pussy", "sex", "sexy", "slut", "stripper", "swinger", "tits",
+    "topless", "uncensored", "webcam", "whore",
+    # Gambling
+    "baccarat", "bet", "betting", "bingo", "blackjack", "bonus", "bookmaker", "casino", "gamble", "gambling", "jackpot", "lottery", "lotto",
+    "poker", "roulette", "slot", "sportsbook", "wager", "win",
+    # Medicines, money and goods that unwanted mail offers
+    "cheap", "cialis", "forex", "free", "giveaway", "kamagra", "levitra", "loan", "payday", "pill", "replica", "steroid", "tramadol", "valium",
+    "viagra", "weightloss", "xanax",
+    # Copies, cracks and advertising
+    "activator", "adware", "backlink", "clickbait", "crack", "cracked", "malware", "nulled", "popup", "spam", "spyware", "torrent",
 )
+# Words that join terms to a name without being terms.
+LINKS = ("best", "big", "club", "for", "get", "hot", "hub", "live", "my", "now", "online", "play", "real", "shop", "site", "the", "top", "tube", "video", "vip", "world", "your")
 
 
 @dataclass(frozen=True)
@@ -60,30 +80,62 @@ def matching_rule(host: Column, path: Column, rules: Sequence[HostRule]) -> Colu
     return found
 
 
-def term_counter(strict: Sequence[str], soft: Sequence[str]):
-    """A function from URLs to the numbers of distinct strict and soft terms in them."""
+def plural(term: str) -> str:
+    if term.endswith(("s", "x", "z", "ch", "sh")):
+        return term + "es"
+    return term[:-1] + "ies" if term.endswith("y") and term[-2:-1] not in tuple("aeiou") else term + "s"
+
+
+def term_counter(strict: Sequence[str], soft: Sequence[str], stems: Sequence[str] = ()):
+    """A function from URLs to the numbers of distinct strict and soft terms in them.
+
+    A term and its plural are one term.
+    """
     import ahocorasick
 
-    machine = ahocorasick.Automaton()
-    for terms, is_strict in ((soft, False), (strict, True)):
-        for term in terms:
-            machine.add_word(term.lower(), (term.lower(), is_strict))
+    link, mild, hard, stem, harmless = range(5)
+    machine, known = ahocorasick.Automaton(), {}
+    for terms, kind in ((LINKS, link), (soft, mild), (strict, hard), (stems, stem), (HARMLESS, harmless)):
+        for term in map(str.lower, terms):
+            known[term] = term, kind
+    for term, entry in list(known.items()):
+        if entry[1] in (mild, hard, stem):
+            known.setdefault(plural(term), entry)
+    for form, (term, kind) in known.items():
+        machine.add_word(form, (len(form), term, kind))
     machine.make_automaton()
 
+    def found_in(text: str) -> set[tuple[bool, str]]:
+        hits = [(last + 1 - size, last + 1, term, kind) for last, (size, term, kind) in machine.iter(text)]
+        if not hits:
+            return set()
+
+        def edge(at: int) -> bool:
+            return at in (0, len(text)) or not (text[at - 1].isalnum() and text[at].isalnum())
+
+        # Places that terms reach without a gap from a boundary before them, and from one after them.
+        left, right = set(), set()
+        for start, end, _, kind in sorted(hits):
+            if kind != harmless and (start in left or edge(start)):
+                left.add(end)
+        for start, end, _, kind in sorted(hits, key=lambda h: -h[1]):
+            if kind != harmless and (end in right or edge(end)):
+                right.add(start)
+        spared = [(a, b) for a, b, _, kind in hits if kind == harmless and edge(a) and edge(b)]
+        found = set()
+        for start, end, term, kind in hits:
+            if kind in (link, harmless) or any(a <= start and end <= b for a, b in spared):
+                continue
+            if (kind == stem and (edge(start) or edge(end))) or ((edge(start) or start in left) and (edge(end) or end in right)):
+                found.add((kind != mild, term))
+        return found
+
     def count(urls: list) -> dict[str, pa.Array]:
-        hits = []
-        for url in urls:
-            text = (url or b"").decode("utf-8", "replace").lower()
-            found = set()
-            for last, (term, is_strict) in machine.iter(text):
-                before, after = last - len(term), last + 1
-                if (before < 0 or not text[before].isalnum()) and (after == len(text) or not text[after].isalnum()):
-                    found.add((is_strict, term))
-            n = sum(s for s, _ in found)
-            hits.append((n, len(found) - n))
+        found = [found_in((url or b"").decode("utf-8", "replace").lower()) for url in urls]
+        n_strict = [sum(s for s, _ in f) for f in found]
         return {
-            "n_strict": pa.array([a for a, _ in hits], pa.int32()),
-            "n_soft": pa.array([b for _, b in hits], pa.int32()),
+            "n_strict": pa.array(n_strict, pa.int32()),
+            "n_soft": pa.array([len(f) - n for f, n in zip(found, n_strict)], pa.int32()),
         }
 
     return count
@@ -97,18 +149,19 @@ def judge_urls(
     strict: Sequence[str] = STRICT_TERMS,
     soft: Sequence[str] = SOFT_TERMS,
     min_soft: int = 2,
+    stems: Sequence[str] = STRICT_STEMS,
 ) -> DataFrame:
     """One row per page: ``doc`` (its columns), host, path, n_strict, n_soft, rule, verdict.
 
     The longest rule that fits a URL decides.  Without one, a URL is blocked
-    on one strict term or ``min_soft`` different soft terms, else allowed.  A
+    on one strict term or stem, or ``min_soft`` different soft terms, else allowed.  A
     null URL, or one without ``://``, has an empty host and path, so no rule
     fits it; its terms still count.  Repeated pages are judged one by one.
     """
     keep = list(pages.columns if keep is None else keep)
     wanted = list(dict.fromkeys([*keep, url]))
     fields = [T.StructField("n_strict", T.IntegerType()), T.StructField("n_soft", T.IntegerType())]
-    counted = map_texts(pages, url, wanted, lambda: term_counter(strict, soft), fields)
+    counted = map_texts(pages, url, wanted, lambda: term_counter(strict, soft, stems), fields)
     parts = counted.withColumns({"host": url_host(F.col(f"doc.`{url}`")), "path": url_path(F.col(f"doc.`{url}`"))})
     found = parts.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
     by_terms = F.when((F.col("n_strict") >= 1) | (F.col("n_soft") >= min_soft), "block").otherwise("allow")

@@ -228,7 +228,15 @@ def test_url_rules_and_terms(spark):
         "https://x.example.com/de/1": ("x.example.com", "/de/1", "example.com/de/", "block"),
         "ftp://a.org?x=/fr/": ("a.org", "", None, "allow"),
         "http://free-casino.com/": ("free-casino.com", "/", None, "block"),
-        "http://casinos.com/alphabet/bet": ("casinos.com", "/alphabet/bet", None, "allow"),
+        "http://casinos.com/alphabet/": ("casinos.com", "/alphabet/", None, "allow"),
+        "http://casinos.com/alphabet/bet": ("casinos.com", "/alphabet/bet", None, "block"),
+        "http://bet.com/bets": ("bet.com", "/bets", None, "allow"),
+        "http://free-bets.com/": ("free-bets.com", "/", None, "block"),
+        "http://bestfreebets.com/": ("bestfreebets.com", "/", None, "block"),
+        "http://pornhub.com/": ("pornhub.com", "/", None, "block"),
+        "http://freeporn.com/": ("freeporn.com", "/", None, "block"),
+        "http://www.pornic.fr/alphabets": ("www.pornic.fr", "/alphabets", None, "allow"),
+        "http://freedom.com/betterment": ("freedom.com", "/betterment", None, "allow"),
         "http://a.com/xxx": ("a.com", "/xxx", None, "block"),
         "no scheme": ("", "", None, "allow"), "": ("", "", None, "allow"), None: ("", "", None, "allow"),
     }
