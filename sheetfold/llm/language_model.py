@@ -1,16 +1,17 @@
-"""Train a word-pair language model on a corpus, and score texts with it, in one run.
+"""Train an n-gram language model on a corpus, and score texts with it, in one run.
 
 The model is as large as the corpus makes it, so no task holds all of it.
-Texts are taken in blocks.  Each block sends every distinct word and pair of
-words once to the shard that owns it, with its counts; each shard builds its
+Texts are taken in blocks.  Each block sends every distinct word and n-gram
+once to the shard that owns it, with its counts; each shard builds its
 part of the model (``ngram_trie``) and answers all blocks; and each block
 scores its texts from the answers.  Frequent words cost no more than rare ones,
 and a context's successors are dealt over several shards.
 
-The probability of a word interpolates what followed the word before it with
-the word's own probability: p(w | h) = (1 - a) c(h, w) / c(h) + a p(w), with
-p(w) = (c(w) + 1) / (N + V + 1).  The weight a falls with c(h), so a context
-counts for more the more often it was seen.
+The probability of a word interpolates what followed the words before it with
+its probability after one word less: p(w | h) = (1 - a) c(h, w) / c(h) + a p(w | h'),
+where h' is h without its first word, and p(w) = (c(w) + 1) / (N + V + 1) in the
+end.  The weight a falls with c(h), so a context counts for more the more often it
+was seen.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sheetfold.llm.batches import as_binary, byte_lengths, by_bytes
-from sheetfold.llm.ngram_trie import NgramTrie, counts_of
+from sheetfold.llm.ngram_trie import NgramTrie, counts_of, most_counts
 from sheetfold.llm.training_order import open_folder
 from sheetfold.llm.words import word_hashes
 from sheetfold.session import ship_package
@@ -35,14 +36,26 @@ from sheetfold.session import ship_package
 END = b"\n"
 SPREAD = 64  # shards over which a context's successors are dealt, at most
 
-# The weight of a word's own probability after a context seen c times: WEIGHT * c ** FALL.
+# The weight of the probability by a shorter context, after a context seen c times: WEIGHT * c ** FALL.
 WEIGHT, FALL = 0.95, -0.08
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then the second ones, and so on: small numbers compress well so."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def unpack(data: pa.Buffer, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 class Block:
-    """The words and pairs of some texts, in an order that depends on them alone."""
+    """The words and n-grams of some texts, in an order that depends on them alone.
+
+    An n-gram is a pair of a context, which is a 48-bit hash of n - 1 words, and the word after it.
+    """
 
-    def __init__(self, texts: Sequence[bytes | None], learns: np.ndarray, shards: int):
+    def __init__(self, texts: Sequence[bytes | None], learns: np.ndarray, shards: int, order: int):
         hashes, sizes = [], np.empty(len(texts), np.int64)
         for i, text in enumerate(texts):
             words = text.lower().split() if text else []
@@ -51,17 +64,30 @@ class Block:
             hashes.append(word_hashes(words))
         tokens = np.concatenate(hashes)
         self.sizes, self.starts = sizes, np.cumsum(sizes) - sizes
-        self.words, self.word = np.unique(tokens, return_inverse=True)
+        self.words, word = np.unique(tokens, return_inverse=True)
+        self.word = word.astype(np.int32)
         learned = np.repeat(learns, sizes)
         self.word_counts = np.bincount(self.word[learned], minlength=len(self.words))
-        self.context = np.concatenate((self.word[-1:], self.word[:-1]))
-        self.context[self.starts] = np.searchsorted(self.words, word_hashes([END])[0])
-        keys = (self.context.astype(np.uint64) << np.uint64(32)) | (tokens & np.uint64(0xFFFFFFFF))
-        self.pairs, self.pair = np.unique(keys, return_inverse=True)
-        self.pair_counts = np.bincount(self.pair[learned], minlength=len(self.pairs))
+        self.place = (np.arange(len(tokens)) - np.repeat(self.starts, sizes)).astype(np.int32)
+        # The word before a text's first one is the end of another text.
+        context, known, owner = np.roll(tokens, 1), self.words >> np.uint64(16), np.roll(self.word, 1)
+        contexts, pairs, counts, self.grams = [], [], [], []
+        for n in range(2, order + 1):
+            if n > 2:
+                context = (context ^ (context >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + np.roll(tokens, n - 1)
+                known, owner = np.unique(context >> np.uint64(16), return_inverse=True)
+            first, held = sum(map(len, contexts)), sum(map(len, pairs))
+            keys = ((owner.astype(np.uint64) + np.uint64(first)) << np.uint64(32)) | (tokens & np.uint64(0xFFFFFFFF))
+            found, gram = np.unique(keys, return_inverse=True)
+            whole = learned & (self.place >= n - 2)  # others reach into the text before
+            contexts.append(known)
+            pairs.append(found)
+            counts.append(np.bincount(gram[whole], minlength=len(found)))
+            self.grams.append((gram + held).astype(np.int32))
+        self.contexts, self.pairs, self.pair_counts = map(np.concatenate, (contexts, pairs, counts))
         n = np.uint64(shards)
         self.word_shard = self.words % n
-        owner = self.words[(self.pairs >> np.uint64(32)).astype(np.int64)]
+        owner = self.contexts[(self.pairs >> np.uint64(32)).astype(np.int64)]
         self.pair_shard = (owner // np.uint64(7) + (self.pairs & np.uint64(0xFFFFFFFF)) % np.uint64(SPREAD)) % n
 
     def asks(self, shard: int) -> tuple[np.ndarray, ...]:
@@ -78,10 +104,16 @@ class Block:
             counts[words] = np.frombuffer(word_counts, np.int64)
             codes[pairs] = np.frombuffer(found, np.uint8)
         alone = (counts + 1) / (n_tokens + n_words + 1)
-        total = np.maximum(counts, 1)
-        own = np.where(counts > 0, WEIGHT * total**FALL, 1.0)
-        followed = (1 - own) / total
-        joint = counts_of(codes)[self.pair] * followed[self.context] + own[self.context] * alone[self.word]
+        joint, seen, context = alone[self.word], counts, np.roll(self.word, 1)
+        for n, gram in enumerate(self.grams, 2):
+            total = np.maximum(seen, 1)
+            shorter = np.where(seen > 0, WEIGHT * total**FALL, 1.0)
+            followed = (1 - shorter) / total
+            code = codes[gram]
+            joint = counts_of(code) * followed[context] + shorter[context] * joint
+            # The next context is this n-gram one word earlier, if the text has it.
+            seen, context = most_counts(), np.roll(code, 1)
+            context[self.place < n - 1] = 0
         return (
             np.add.reduceat((counts > 0)[self.word].astype(np.int64), self.starts),
             np.add.reduceat(np.log10(alone)[self.word], self.starts), np.add.reduceat(np.log10(joint), self.starts),
@@ -114,13 +146,15 @@ def blocks_of(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[st
 
 
 def score_texts(
-    docs: DataFrame, learn: Column, folder: str, text: str = "text", keep: Sequence[str] | None = None, block_bytes: int = 24 << 20
+    docs: DataFrame, learn: Column, folder: str, text: str = "text", keep: Sequence[str] | None = None, block_bytes: int = 24 << 20,
+    order: int = 3,
 ) -> DataFrame:
     """One row per text: ``doc``, n_tokens, n_known, train_tokens, base_score and score.
 
     The model learns from the rows where ``learn`` is true.  Tokens are a text's
     words, split at white space with A-Z as a-z, and one end; a null or empty
-    text is just the end.  ``base_score`` uses p(w) alone.  If no row is
+    text is just the end.  A word's probability depends on the ``order`` - 1
+    words before it, at least one.  ``base_score`` uses p(w) alone.  If no row is
     learned from, every word is unknown.  ``docs`` is read twice and must give
     the same rows in the same partitions each time, as tables in files do;
     if not, the run fails.  ``folder`` is a new folder that all workers share;
@@ -131,18 +165,18 @@ def score_texts(
     keep = list(docs.columns if keep is None else keep)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"), F.col(f"`{text}`").alias("text"), F.coalesce(learn, F.lit(False)).cast("int").alias("learn"))
     size = docs.agg(F.sum(F.octet_length(F.col(f"`{text}`")))).first()[0] or 0
-    shards = 6 + size // block_bytes
+    shards = 6 + size * (order - 1) // block_bytes
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, _, texts, learns in blocks_of(batches, block_bytes):
-            block = Block(texts, learns, shards)
+            block = Block(texts, learns, shards, order)
             for shard in range(shards):
                 words, pairs, contexts, degrees = block.asks(shard)
                 sent = (
-                    block.words[words], block.word_counts[words].astype(np.uint32), block.words[contexts], degrees.astype(np.uint32),
+                    block.words[words], block.word_counts[words].astype(np.uint32), np.diff(block.contexts[contexts], prepend=np.uint64(0)), degrees.astype(np.uint32),
                     (block.pairs[pairs] & np.uint64(0xFFFFFFFF)).astype(np.uint32), block.pair_counts[pairs].astype(np.uint32),
                 )
-                yield pa.record_batch([pa.array([shard]), pa.array([name]), *(pa.array([x.tobytes()], pa.binary()) for x in sent)], asked.names)
+                yield pa.record_batch([pa.array([shard]), pa.array([name]), *(pa.array([pack(x)], pa.binary()) for x in sent)], asked.names)
 
     binary = ["words", "word_counts", "contexts", "degrees", "successors", "pair_counts"]
     asked = T.StructType([T.StructField("shard", T.LongType()), T.StructField("block", T.StringType()), *[T.StructField(n, T.BinaryType()) for n in binary]])
@@ -150,7 +184,8 @@ def score_texts(
 
     def answer(group: pa.Table) -> pa.Table:
         shard, kinds = group["shard"][0].as_py(), (np.uint64, np.uint32, np.uint64, np.uint32, np.uint32, np.uint32)
-        columns = [[np.frombuffer(x.as_buffer(), k) for x in group[n]] for n, k in zip(binary, kinds)]
+        columns = [[unpack(x.as_buffer(), k) for x in group[n]] for n, k in zip(binary, kinds)]
+        columns[2] = [np.cumsum(steps, dtype=np.uint64) for steps in columns[2]]
         words, counts, contexts, degrees, successors, pair_counts = map(np.concatenate, columns)
         built = NgramTrie.build(words, counts, np.repeat(contexts, degrees), successors, pair_counts)
         store, path = open_folder(model)
@@ -193,7 +228,7 @@ def score_texts(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_folder(by_block)
         for name, table, texts, learns in blocks_of(batches, block_bytes):
-            block = Block(texts, learns, shards)
+            block = Block(texts, learns, shards, order)
             with store.open_input_file(f"{path}/{name}") as f:
                 got = pa.ipc.open_file(f).read_all()
             answers = {s: x for s, *x in zip(got["shard"].to_pylist(), *(got[n].to_pylist() for n in ("counts", "codes")))}

@@ -1,7 +1,7 @@
-"""One shard of a word-pair model: a trie of contexts and the words that follow them.
+"""One shard of an n-gram model: a trie of contexts and the words that follow them.
 
 Levels are Elias-Fano sequences in one Arrow file, which readers map into
-memory.  The first level holds the context words, monotone pointers say where
+memory.  The first level holds the contexts (hashes of one word or more), monotone pointers say where
 each context's successors begin, and the second level holds the successors
 relative to their context.  A pair's count is quantised to a byte.
 """
@@ -29,6 +29,13 @@ def counts_of(codes: np.ndarray) -> np.ndarray:
     return table[codes]
 
 
+def most_counts() -> np.ndarray:
+    """The largest count that each code may stand for; exact for counts up to 8."""
+    most = np.floor(np.exp(STEP * np.arange(256)))
+    most[0] = 0
+    return most
+
+
 class NgramTrie:
     LEVELS = ("words", "contexts", "pointers", "successors")
 

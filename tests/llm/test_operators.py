@@ -17,6 +17,7 @@ from sheetfold.llm.language_model import score_texts
 from sheetfold.llm.license_notices import NOTICES, find_licenses
 from sheetfold.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from sheetfold.llm.neighbours import search_neighbours
+from sheetfold.llm.ngram_trie import most_counts, quantise
 from sheetfold.llm.packing import Limits, pack_texts
 from sheetfold.llm.token_counts import count_tokens
 from sheetfold.llm.tokenizer import read_tokenizer, tokenizer_path
@@ -151,6 +152,23 @@ def test_language_model(spark, docs, none):
     assert score_texts(none, learn, work_dir(spark, "test_model")).count() == 0
 
 
+def test_longer_order_counts(spark):
+    """Both new texts have common pairs of words only; one has them in an order that was never seen."""
+    learned = ["a b c", "d b e"] * 20
+    texts = spark.createDataFrame(list(enumerate([*learned, "a b c", "a b e"])), "doc_id long, text string")
+    scores = {}
+    for order in (2, 3, 4):
+        rows = score_texts(texts, F.col("doc_id") < 40, work_dir(spark, "test_model"), order=order).collect()
+        scores[order] = [r.score for r in sorted(rows, key=lambda r: r.doc.doc_id)[40:]]
+    assert scores[2][0] == pytest.approx(scores[2][1])
+    assert scores[3][0] > scores[3][1] + 0.1 and scores[4][0] > scores[4][1] + 0.1
+
+
+def test_probabilities_add_up_to_one_at_most():
+    codes = quantise(np.arange(1, 5000))
+    assert (most_counts()[codes] >= np.arange(1, 5000)).all() and (most_counts()[codes][:8] == np.arange(1, 9)).all()
+
+
 def test_decontamination(spark, none):
     words = [f"b{i}" for i in range(40)]
     items = [(7, " ".join(words[:20])), (7, " ".join(words[:20])), (11, "Short, ITEM"), (12, None), (13, "..."), (None, " ".join(words[20:35]))]
