@@ -16,6 +16,7 @@ from sheetfold.llm.license_notices import find_licenses
 from sheetfold.llm.near_duplicates import near_duplicate_groups
 from sheetfold.llm.neighbours import search_neighbours
 from sheetfold.llm.packing import pack_texts
+from sheetfold.llm.quality_rules import fit_quality_rules, score_quality
 from sheetfold.llm.token_counts import count_tokens
 from sheetfold.llm.tokenizer import read_tokenizer, tokenizer_path
 from sheetfold.llm.training_order import write_training_order
@@ -100,3 +101,12 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share most of their word pairs."""
     found = near_duplicate_groups(table(spark, folder, "documents"), work_dir(spark, "duplicate_groups"), words=2)
     return found.withColumnRenamed("id", "doc_id")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document; a fifth of the documents is held out from training."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    rules = fit_quality_rules(docs, labels.filter(remainder(F.col("doc_id"), 5) != 0))
+    held_out = F.coalesce(remainder(F.col("doc_id"), 5) == 0, F.lit(False))
+    scored = score_quality(docs, rules, keep=["doc_id"]).select("doc.doc_id", "score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
