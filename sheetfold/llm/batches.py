@@ -10,14 +10,33 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sheetfold.llm.memory import release
 from sheetfold.session import ship_package
 
 # Texts handled at once in a task; a longer single text is a batch of its own.
 BATCH_BYTES = 8 << 20
+# Spark sends as many bytes to a Python worker at once; its own limit is meant for short rows.
+SENT_BYTES = "8m"
+SENT_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare(spark: SparkSession) -> None:
+    """Let workers import this package, and bound what they get at once where the session sets no bound.
+
+    Several large batches of long texts, in Spark and in Python, can take more memory than all else.
+    """
+    ship_package(spark)
+    if SENT_LIMIT not in spark.conf.getAll:
+        spark.conf.set(SENT_LIMIT, SENT_BYTES)
+
+
+def quoted(names: Sequence[str]) -> list[Column]:
+    """Columns by their exact names, which may hold dots or backticks."""
+    return [F.col("`" + n.replace("`", "``") + "`") for n in names]
 
 
 def as_binary(column: pa.Array) -> pa.Array:
@@ -55,9 +74,9 @@ def map_texts(
     texts (bytes, or None) into columns.  ``keep`` lists the columns to carry;
     None carries them all.  ``batch_bytes`` of text are handled at once.
     """
-    ship_package(df.sparkSession)
+    prepare(df.sparkSession)
     keep = list(df.columns if keep is None else keep)
-    schema = T.StructType([T.StructField("doc", df.select(*keep).schema, False), *fields])
+    schema = T.StructType([T.StructField("doc", df.select(*quoted(keep)).schema, False), *fields])
     names = [f.name for f in fields]
     at = keep.index(text) if text in keep else None  # a text that is kept anyway is sent once
 
@@ -65,6 +84,7 @@ def map_texts(
         return batch.column(1) if at is None else batch.column(0).field(at)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         apply = make()
         for whole in batches:
             for batch in by_bytes(whole, byte_lengths(texts_of(whole)), batch_bytes):
@@ -72,6 +92,6 @@ def map_texts(
                 made = apply(as_binary(texts_of(batch)).to_pylist())
                 yield pa.RecordBatch.from_arrays([doc, *(made[n] for n in names)], ["doc", *names])
 
-    carried = F.struct(*[F.col(f"`{c}`") for c in keep]) if keep else F.struct(F.lit(0).alias("_"))
-    sent = [carried.alias("doc"), *([F.col(f"`{text}`").alias("text")] if at is None else [])]
+    carried = F.struct(*quoted(keep)) if keep else F.struct(F.lit(0).alias("_"))
+    sent = [carried.alias("doc"), *([quoted([text])[0].alias("text")] if at is None else [])]
     return df.select(*sent).mapInArrow(run, schema)

@@ -90,7 +90,7 @@ def to_spans(hit: np.ndarray) -> list[dict[str, int]]:
 
 def find_benchmark(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text",
-    keep: Sequence[str] | None = None, window: int = 13, block_bytes: int = 32 << 20,
+    keep: Sequence[str] | None = None, window: int = 13, block_bytes: int = 1 << 20,
 ) -> DataFrame:
     """One row per text: ``doc``, n_words, ``spans`` of hit words and the ``items`` found.
 
@@ -129,20 +129,19 @@ def find_benchmark(
             carried = keep if blocks == 1 else list(dict.fromkeys([*keep, text]))
             found = map_texts(docs, text, carried, make, fields, BATCH_BYTES)
         else:
-            before = found.select("*", F.col(f"doc.`{text}`").alias("text"))
+            before = found.select("*", F.col("doc")[text].alias("text"))
             after = map_texts(before, "text", ["doc", "spans", "items"], make, fields, BATCH_BYTES)
             found = after.select(
                 "doc.doc", "n_words", merged_spans(F.concat("doc.spans", "spans")).alias("spans"),
                 F.array_sort(F.array_union("doc.items", "items")).alias("items"),
             )
-    return found.select(F.struct(*[F.col(f"doc.`{c}`") for c in keep]).alias("doc"), "n_words", "spans", "items")
+    return found.select(F.struct(*[F.col("doc")[c] for c in keep]).alias("doc"), "n_words", "spans", "items")
 
 
 def merged_spans(spans):
     """Spans in order, with overlapping and touching ones joined."""
 
     def add(done, span):
-        last = F.element_at(done, -1)
         joins = (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["start"] + F.try_element_at(done, F.lit(-1))["length"] >= span["start"])
         last = F.try_element_at(done, F.lit(-1))
         end = F.greatest(last["start"] + last["length"], span["start"] + span["length"])

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sheetfold.llm.batches import as_binary, byte_lengths, by_bytes
+from sheetfold.llm.batches import as_binary, by_bytes, byte_lengths, quoted
 from sheetfold.llm.ngram_trie import NgramTrie, counts_of, most_counts
 from sheetfold.llm.training_order import open_folder
 from sheetfold.llm.words import word_hashes
@@ -163,7 +163,7 @@ def score_texts(
     spark = docs.sparkSession
     ship_package(spark)
     keep = list(docs.columns if keep is None else keep)
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"), F.col(f"`{text}`").alias("text"), F.coalesce(learn, F.lit(False)).cast("int").alias("learn"))
+    rows = docs.select(F.struct(*quoted(keep)).alias("doc"), F.col(f"`{text}`").alias("text"), F.coalesce(learn, F.lit(False)).cast("int").alias("learn"))
     size = docs.agg(F.sum(F.octet_length(F.col(f"`{text}`")))).first()[0] or 0
     shards = 6 + size * (order - 1) // block_bytes
 
@@ -223,7 +223,7 @@ def score_texts(
     # Equal blocks ask and get the same; one answer from each shard is enough.
     answers.select("block", "shard", "counts", "codes").groupBy("block").applyInArrow(collect, "block string").count()
     numbers = [("n_tokens", T.LongType()), ("n_known", T.LongType()), ("train_tokens", T.LongType()), ("base_score", T.DoubleType()), ("score", T.DoubleType())]
-    schema = T.StructType([T.StructField("doc", docs.select(*keep).schema, False), *[T.StructField(n, t) for n, t in numbers]])
+    schema = T.StructType([T.StructField("doc", docs.select(*quoted(keep)).schema, False), *[T.StructField(n, t) for n, t in numbers]])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_folder(by_block)

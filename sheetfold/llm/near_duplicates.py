@@ -27,10 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetfold.llm.batches import as_binary, byte_lengths, by_bytes
+from sheetfold.llm.batches import as_binary, byte_lengths, by_bytes, prepare, quoted
 from sheetfold.llm.words import word_hashes
 from sheetfold.operators.graph import connected_components
-from sheetfold.session import ship_package
 
 BAND = 6  # registers in a band: one byte each, so that a band and its number fit a long
 BANDS = 48
@@ -129,7 +128,7 @@ def sketch_texts(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
                     ["id", "n_shingles", "a", "b", "registers"],
                 )
 
-    wanted = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    wanted = docs.select(quoted([key])[0].cast("long").alias("id"), quoted([text])[0].alias("text"))
     return wanted.mapInArrow(run, "id long, n_shingles long, a long, b long, registers binary")
 
 
@@ -179,7 +178,9 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int,
     near = sized.filter(fits).select("src", "dst", "n_src", "r_src", "n_dst", "r_dst").mapInArrow(likely, "src long, dst long")
     near = staged(near, name)
     wanted = near.select(F.col("src").alias("id")).union(near.select("dst")).distinct()
-    texts = docs.join(sent_if_small(wanted), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
+    texts = docs.join(sent_if_small(wanted), "id", "left_semi")
+    if texts.groupBy("id").count().filter("count > 1").limit(1).count():  # sorts whole texts, so only if ids repeat
+        texts = texts.groupBy("id").agg(F.min("text").alias("text"))
     for end, name in (("src", "one"), ("dst", "two")):
         near = near.join(texts.select(F.col("id").alias(end), F.col("text").alias(name)), end)
     return near.select("src", "dst", "one", "two").mapInArrow(similar, "src long, dst long")
@@ -200,7 +201,7 @@ def near_duplicate_groups(
     ``work_dir`` is a new folder that all workers share.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
 
     def staged(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(os.path.join(work_dir, name))
@@ -214,7 +215,7 @@ def near_duplicate_groups(
     bands = in_bands(classes)
     centres = bands.groupBy("band").agg(F.min("id").alias("src"), F.max("id").alias("last")).filter("src < last").select("band", "src")
     members = staged(bands.join(centres, "band").select("band", "src", F.col("id").alias("dst")), "members")
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    texts = docs.select(quoted([key])[0].cast("long").alias("id"), quoted([text])[0].alias("text"))
     links = staged(confirmed(members.filter("src < dst").select("src", "dst").distinct(), classes, texts, words, threshold, staged, "likely"), "links")
     groups = components(links, os.path.join(work_dir, "first"))
     # Members of one bucket that are still apart may be linked with each other, not with the centre.
@@ -326,7 +327,7 @@ def without_near_duplicates(docs: DataFrame, work_dir: str, key: str = "doc_id",
     again = sent_if_small(found.filter("id is not null").groupBy(F.col("id").alias(key)).count().filter("count > 1").select(key))
     left = docs.join(gone, key, "left_anti")
     repeated = left.join(again, key, "left_semi").dropDuplicates([key])
-    return left.join(again, key, "left_anti").unionByName(repeated).select(*docs.columns)
+    return left.join(again, key, "left_anti").unionByName(repeated).select(*quoted(docs.columns))
 
 
 def components(links: DataFrame, work_dir: str) -> DataFrame:

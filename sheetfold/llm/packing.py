@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sheetfold.llm.batches import byte_lengths, by_bytes
+from sheetfold.llm.batches import by_bytes, byte_lengths, quoted
 from sheetfold.llm.tokenizer import ChunkEncoder, encoder
 from sheetfold.session import ship_package
 
@@ -131,7 +131,7 @@ def pack_texts(
     shared = spark.sparkContext.broadcast(tokenizer)  # a few MB
     numbers = ["start", "length", "doc_tokens", "loss_tokens", "sequence_id", "offset"]
     schema = T.StructType([
-        T.StructField("doc", docs.select(*keep).schema, False), *[T.StructField(n, T.LongType()) for n in numbers], T.StructField("ids", T.BinaryType()),
+        T.StructField("doc", docs.select(*quoted(keep)).schema, False), *[T.StructField(n, T.LongType()) for n in numbers], T.StructField("ids", T.BinaryType()),
     ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,5 +175,5 @@ def pack_texts(
         yield from rows(packer.finish())
 
     before = F.col(f"`{prompt}`") if prompt else F.lit(None).cast("string")
-    wanted = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"), F.col(f"`{text}`").alias("text"), before.alias("prompt"))
+    wanted = docs.select(F.struct(*quoted(keep)).alias("doc"), F.col(f"`{text}`").alias("text"), before.alias("prompt"))
     return wanted.mapInArrow(run, schema)

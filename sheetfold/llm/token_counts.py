@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sheetfold.llm.batches import by_bytes, byte_lengths
+from sheetfold.llm.batches import by_bytes, byte_lengths, quoted
 from sheetfold.llm.tokenizer import OffsetEncoder, encoder
 from sheetfold.session import ship_package
 
@@ -67,7 +67,7 @@ def count_tokens(
     shared = spark.sparkContext.broadcast(tokenizer)  # a few MB
     by_line = sections is None
     schema = T.StructType([
-        T.StructField("doc", docs.select(*keep).schema, False), T.StructField("n_tokens", T.LongType()), T.StructField("n_outside", T.LongType()),
+        T.StructField("doc", docs.select(*quoted(keep)).schema, False), T.StructField("n_tokens", T.LongType()), T.StructField("n_outside", T.LongType()),
         T.StructField("sections", T.ArrayType(COUNTED)),
     ])
 
@@ -91,5 +91,5 @@ def count_tokens(
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(totals), pa.array(outside), lists], schema.names)
 
     given = F.lit(None).cast(T.ArrayType(SECTION)) if by_line else F.col(f"`{sections}`").cast(T.ArrayType(SECTION))
-    wanted = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"), F.col(f"`{text}`").alias("text"), given.alias("given"))
+    wanted = docs.select(F.struct(*quoted(keep)).alias("doc"), F.col(f"`{text}`").alias("text"), given.alias("given"))
     return wanted.mapInArrow(run, schema)

@@ -13,11 +13,12 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
 
+from sheetfold.llm.memory import held
+
 # White space as the tokenizers' patterns define it.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 # White space together with the word that follows it.
@@ -137,7 +138,6 @@ class OffsetEncoder(_Encoder):
         return np.frombuffer(self.encode(text), "<u4").reshape(-1, 2).astype(np.int64)
 
 
-@lru_cache(maxsize=4)
 def encoder(kind: type, definition: str) -> _Encoder:
     """The worker's encoder, which keeps its memory from task to task."""
-    return kind(definition)
+    return held((kind, definition), lambda: kind(definition))

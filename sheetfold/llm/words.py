@@ -6,7 +6,9 @@ from collections.abc import Sequence
 
 import numpy as np
 
-# Words whose hashes a task keeps; each takes some 150 bytes for as long as the worker lives.
+from sheetfold.llm.memory import held
+
+# Words whose hashes a worker keeps; each takes some 150 bytes.
 REMEMBERED = 60_000
 
 
@@ -22,8 +24,5 @@ class _Hashes(dict):
         return value
 
 
-_HASHES = _Hashes()
-
-
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
-    return np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(held(_Hashes, _Hashes).__getitem__, words), np.uint64, len(words))

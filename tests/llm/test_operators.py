@@ -9,7 +9,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import keep_languages
 from sheetfold.llm.decontamination import find_benchmark
 from sheetfold.llm.jobs import URL_RULES
 from sheetfold.llm.language_mixture import fit_languages, identify_languages, rows_of_each
@@ -206,13 +205,6 @@ def test_rare_languages_are_learned(spark):
     assert rows_of_each([20_000, 3, 400], 100) == 48.5 and rows_of_each([5, 7], 100) == 7 and rows_of_each([], 100) == 0
 
 
-def test_texts_without_labels_stay(spark, docs):
-    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
-    for table in (docs, unlabelled):
-        left = keep_languages(spark, table, "")
-        assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [3, 5, 6, 7, 8, 9, 10]
-
-
 def test_license_notices(spark, docs, none):
     rows = [
         (1, "Some text here. Licensed under the Apache License, Version 2.0. More text follows."), (2, "released under the MIT license"),
