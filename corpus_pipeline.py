@@ -8,6 +8,7 @@ one stage.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +22,28 @@ from sheetfold.llm.tokenizer import read_tokenizer, tokenizer_path
 from sheetfold.session import work_dir
 
 
-def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts in some language; null texts and texts without letters go.
+# Texts in a language that the labels name have a familiar share of 0.6 and more, even short ones full of numbers; noise has less than 0.1.
+LEAST_FAMILIAR = 0.25
 
-    Without labels to learn from no language is found, so letters alone decide.
+
+def keep_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] | None = None, least_familiar: float = LEAST_FAMILIAR
+) -> DataFrame:
+    """Texts mainly in one of ``languages``, or in any language that labels name; a null ``lang`` becomes the estimate.
+
+    Null texts and texts without letters go, and so do noise and texts in other
+    languages, of which less than ``least_familiar`` resembles a learned one.
+    Without any label to learn from, every text with letters stays.
     """
-    found = identify_languages(docs, fit_languages(docs))
-    return found.filter((F.col("lang_pred") != UNDETERMINED) | F.col("doc.text").rlike(r"\p{L}")).select("doc.*")
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model).filter((F.col("lang_pred") != UNDETERMINED) & (F.col("familiar") >= least_familiar))
+    if languages is not None:
+        found = found.filter(F.col("lang_pred").isin(*languages))
+    columns = [F.col("doc")[c].alias(c) for c in docs.columns]
+    columns[docs.columns.index("lang")] = F.coalesce("doc.lang", "lang_pred").alias("lang")
+    return found.select(*columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
