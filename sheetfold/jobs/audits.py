@@ -42,6 +42,12 @@ def requests_not_found(spark: SparkSession, folder: str) -> DataFrame:
     return A.requests_not_found(requests, search, clean, ctx.schema)
 
 
+def suggest_requested_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Names near those that were requested but occur nowhere."""
+    ctx = Context(spark, folder)
+    return A.suggest_requested_names(req.load_name_requests(ctx.corpus.name_requests), ctx.clean(), ctx.schema)
+
+
 def request_match_counts(spark: SparkSession, folder: str) -> DataFrame:
     ctx = Context(spark, folder)
     requests = req.load_name_requests(ctx.corpus.name_requests)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sheetfold.functions.text import NULL_TOKENS, strip_whitespace, utc_day
 from sheetfold.operators.conform import clean_names, rows_per_sheet, sheet_layout
 from sheetfold.operators.merge import PATH_PRECEDENCE, kept_order_rows, kept_person_rows, person_key
+from sheetfold.operators.near_names import near_pairs
 from sheetfold.sources.config import ROLE_MARKERS, RecordSchema
 
 
@@ -639,3 +640,28 @@ def person_directory(people: DataFrame, report: DataFrame, clean: DataFrame, sch
             F.coalesce("n_report_orders", F.lit(0)).alias("n_report_orders"), F.coalesce("n_dobs", F.lit(0)).alias("n_dobs"),
         )
     )
+
+
+def suggest_requested_names(requests: DataFrame, clean: DataFrame, schema: RecordSchema) -> DataFrame:
+    """For requested people whom no source row names, the nearest names that do occur.
+
+    Names compare as 'first last' without case, and a request also as 'last first',
+    at most two edits away.  A request gets all names at its own smallest
+    distance; ``n_rows`` says how many source rows carry a name.
+    """
+    s = schema
+    names = clean.select(F.col(s.first_col).alias("first_name"), F.col(s.last_col).alias("last_name")).dropna()
+    known = names.groupBy("first_name", "last_name").agg(F.count(F.lit(1)).alias("n_rows"))
+    missing = requests.join(known, ["first_name", "last_name"], "left_anti")
+
+    def joined(*columns: str) -> Column:
+        return F.lower(F.concat_ws(" ", *columns))
+
+    asked = missing.select("first_name", "last_name", F.explode(F.array(joined("first_name", "last_name"), joined("last_name", "first_name"))).alias("text"))
+    known = known.select(F.col("first_name").alias("suggested_first_name"), F.col("last_name").alias("suggested_last_name"), "n_rows", joined("first_name", "last_name").alias("near"))
+    near = near_pairs(asked.select("text").distinct(), known.select("near").distinct())
+    key = ["first_name", "last_name"]
+    found = asked.join(near, "text").groupBy(*key, "near").agg(F.min("distance").alias("distance"))
+    least = F.min("distance").over(Window.partitionBy(*key))
+    found = found.withColumn("least", least).filter(F.col("distance") == F.col("least"))
+    return found.join(known, "near").select(*key, "suggested_first_name", "suggested_last_name", "distance", "n_rows")
