@@ -18,6 +18,7 @@ class EliasFano:
     def __init__(self, n: int, low_bytes: int, low: np.ndarray, high: np.ndarray, ones: np.ndarray):
         self.n, self.low_bytes, self.low, self.high, self.ones = n, low_bytes, low, high, ones
         self.zeros = np.arange(len(ones), dtype=np.int64) * 64 - ones
+        self.places: tuple[np.ndarray, np.ndarray] | None = None
 
     @classmethod
     def encode(cls, values: np.ndarray) -> EliasFano:
@@ -42,8 +43,19 @@ class EliasFano:
         n, low_bytes = np.frombuffer(head, np.int64).tolist()
         return cls(n, low_bytes, np.frombuffer(low, np.uint8).reshape(n, low_bytes), np.frombuffer(high, np.uint8).reshape(-1, 8), np.frombuffer(ones, np.int64))
 
+    def unpacked(self) -> EliasFano:
+        """The same numbers with the places of all high bits listed: much faster for very many queries, for 16 bytes a number."""
+        bits = np.unpackbits(self.high.ravel())
+        self.places = np.flatnonzero(bits == 0), np.flatnonzero(bits)
+        return self
+
     def _select(self, k: np.ndarray, bit: int) -> np.ndarray:
         """Where the k-th one or zero of the high bits is; past the end for too large a k."""
+        if self.places:
+            places = self.places[bit]
+            if not len(places):
+                return np.full(len(k), len(self.high) * 64)
+            return np.where(k < len(places), places[np.minimum(k, len(places) - 1)], len(self.high) * 64)
         before, found = (self.ones if bit else self.zeros), np.empty(len(k), np.int64)
         for at in range(0, len(k), CHUNK):
             part = k[at : at + CHUNK]

@@ -86,14 +86,24 @@ class Block:
             self.grams.append((gram + held).astype(np.int32))
         self.contexts, self.pairs, self.pair_counts = map(np.concatenate, (contexts, pairs, counts))
         n = np.uint64(shards)
-        self.word_shard = self.words % n
         owner = self.contexts[(self.pairs >> np.uint64(32)).astype(np.int64)]
-        self.pair_shard = (owner // np.uint64(7) + (self.pairs & np.uint64(0xFFFFFFFF)) % np.uint64(SPREAD)) % n
+        self.by_shard = [
+            self.deal((s % n).astype(np.int32), shards)
+            for s in (self.words, owner // np.uint64(7) + (self.pairs & np.uint64(0xFFFFFFFF)) % np.uint64(SPREAD))
+        ]
+
+    @staticmethod
+    def deal(shard: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places in the order of their shards, and where each shard's begin."""
+        order = np.argsort(shard, kind="stable").astype(np.int32)
+        return order, np.concatenate(([0], np.cumsum(np.bincount(shard, minlength=shards))))
 
     def asks(self, shard: int) -> tuple[np.ndarray, ...]:
         """Places of the shard's words and pairs, and its contexts with their numbers of pairs."""
-        words, pairs = np.flatnonzero(self.word_shard == shard), np.flatnonzero(self.pair_shard == shard)
-        contexts, degrees = np.unique((self.pairs[pairs] >> np.uint64(32)).astype(np.int64), return_counts=True)
+        words, pairs = (order[starts[shard] : starts[shard + 1]] for order, starts in self.by_shard)
+        owner = (self.pairs[pairs] >> np.uint64(32)).astype(np.int64)  # in rising order, as pairs are
+        first = np.flatnonzero(np.diff(owner, prepend=-1))
+        contexts, degrees = owner[first], np.diff(first, append=len(owner))
         return words, pairs, contexts, degrees
 
     def scores(self, answers: dict[int, tuple[bytes, bytes]], n_tokens: int, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -146,8 +156,8 @@ def blocks_of(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[st
 
 
 def score_texts(
-    docs: DataFrame, learn: Column, folder: str, text: str = "text", keep: Sequence[str] | None = None, block_bytes: int = 24 << 20,
-    order: int = 3,
+    docs: DataFrame, learn: Column, folder: str, text: str = "text", keep: Sequence[str] | None = None, block_bytes: int = 6 << 20,
+    order: int = 3, shard_bytes: int = 24 << 20,
 ) -> DataFrame:
     """One row per text: ``doc``, n_tokens, n_known, train_tokens, base_score and score.
 
@@ -165,7 +175,7 @@ def score_texts(
     keep = list(docs.columns if keep is None else keep)
     rows = docs.select(F.struct(*quoted(keep)).alias("doc"), F.col(f"`{text}`").alias("text"), F.coalesce(learn, F.lit(False)).cast("int").alias("learn"))
     size = docs.agg(F.sum(F.octet_length(F.col(f"`{text}`")))).first()[0] or 0
-    shards = 6 + size * (order - 1) // block_bytes
+    shards = 6 + size * (order - 1) // shard_bytes
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, _, texts, learns in blocks_of(batches, block_bytes):
@@ -193,7 +203,7 @@ def score_texts(
         own = f"{path}/{shard:06d}.{uuid.uuid4().hex}"
         built.save(store, own)
         store.move(own, f"{path}/{shard:06d}.arrow")
-        trie = NgramTrie.open(store, f"{path}/{shard:06d}.arrow")
+        trie = NgramTrie.open(store, f"{path}/{shard:06d}.arrow").unpacked()
         out = [], []
         for words, _, contexts, degrees, successors, _ in zip(*columns):
             out[0].append(trie.word_counts(words).tobytes())

@@ -77,6 +77,12 @@ class NgramTrie:
         levels = {k: EliasFano.from_parts(*parts[4 * i : 4 * i + 4]) for i, k in enumerate(cls.LEVELS)}
         return cls(levels, np.frombuffer(parts[-2], np.int64), np.frombuffer(parts[-1], np.uint8))
 
+    def unpacked(self) -> NgramTrie:
+        """The trie with all levels ready for very many queries."""
+        for level in self.levels.values():
+            level.unpacked()
+        return self
+
     def word_counts(self, words: np.ndarray) -> np.ndarray:
         at, known = self.levels["words"].successor(words)
         found = np.zeros(len(words), np.int64)

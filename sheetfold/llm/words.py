@@ -5,24 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-
-from sheetfold.llm.memory import held
-
-# Words whose hashes a worker keeps; each takes some 150 bytes.
-REMEMBERED = 60_000
-
-
-class _Hashes(dict):
-    """Word -> 64-bit hash, remembered while few enough words are held."""
-
-    def __missing__(self, word: bytes) -> int:
-        from xxhash import xxh3_64_intdigest
-
-        if len(self) >= REMEMBERED:
-            self.clear()
-        value = self[word] = xxh3_64_intdigest(word)
-        return value
+from xxhash import xxh3_64_intdigest
 
 
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
-    return np.fromiter(map(held(_Hashes, _Hashes).__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
