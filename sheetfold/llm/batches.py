@@ -18,9 +18,9 @@ from sheetfold.llm.memory import release
 from sheetfold.session import ship_package
 
 # Texts handled at once in a task; a longer single text is a batch of its own.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 # Spark sends as many bytes to a Python worker at once; its own limit is meant for short rows.
-SENT_BYTES = "8m"
+SENT_BYTES = "2m"
 SENT_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 

@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sheetfold.llm.batches import by_bytes, byte_lengths, quoted
+from sheetfold.llm.batches import by_bytes, byte_lengths, prepare, quoted
 from sheetfold.llm.tokenizer import ChunkEncoder, encoder
-from sheetfold.session import ship_package
 
 
 @dataclass(frozen=True)
@@ -126,7 +125,7 @@ def pack_texts(
     tokenizer's definition.  A sequence id names the task in its upper bits.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     keep = list(docs.columns if keep is None else keep)
     shared = spark.sparkContext.broadcast(tokenizer)  # a few MB
     numbers = ["start", "length", "doc_tokens", "loss_tokens", "sequence_id", "offset"]
