@@ -22,24 +22,47 @@ NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
+    ("CC-BY-3.0", "This work is licensed under a Creative Commons Attribution 3.0 Unported License."),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+    *(
+        notice
+        for name, title, version in (
+            ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"),
+        )
+        for notice in (
+            (name, f"This work is licensed under the GNU {title} Public License, version {version}."),
+            (name, f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {title} Public License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."),
+        )
+    ),
+    *(
+        notice
+        for name, terms in (
+            ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+            ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+        )
+        for notice in (
+            (f"CC-{name}-4.0", f"Licensed under CC {name} 4.0."),
+            (f"CC-{name}-4.0", f"This work is licensed under a Creative Commons {terms} 4.0 International License."),
+        )
+    ),
+)
+# Words that tell similar licences apart, or turn a notice round: a passage and its template must have the same ones.
+DECISIVE = (
+    "1", "2", "3", "4", "affero", "lesser", "library", "by", "cc", "nc", "nd", "sa", "commercial", "noncommercial", "noderivatives", "noderivs", "sharealike",
+    "not", "never", "neither", "no",
 )
+# Decisive words that are rare in other text.
+RARE = {"affero", "cc", "lesser", "noncommercial", "noderivatives", "noderivs", "sharealike"}
+# The text of the second licence has the first one's notice too, and more.
+EXTENDED = (("BSD-2-Clause", "BSD-3-Clause"),)
 
 
 def pairs_of(notice: str) -> set[str]:
@@ -48,12 +71,20 @@ def pairs_of(notice: str) -> set[str]:
     return {f"{a} {b}" for a, b in zip(words, words[1:])}
 
 
+def decisive_words(words: Column) -> Column:
+    """Which of the decisive words a passage has."""
+    return F.array_intersect(F.array(*map(F.lit, DECISIVE)), words)
+
+
 def telling_words(pairs: set[str], least: float) -> list[str]:
-    """Long words of a template, at least one of which is in every passage that is similar enough.
+    """Words of a template, at least one of which is in every passage that counts for it.
 
-    Such a passage has more than ``least`` / (2 - ``least``) of the template's
+    A decisive word is in all of them, so a rare one will do.  Else long words are
+    chosen: a passage that is similar enough has more than ``least`` / (2 - ``least``) of the template's
     pairs, or just as many; so words in more than the rest can't all be missing.
     """
+    if rare := RARE & {w for p in pairs for w in p.split()}:
+        return [max(rare, key=lambda w: (len(w), w))]
     chosen, missing = [], set(pairs)
     for word in sorted({w for p in pairs for w in p.split()}, key=lambda w: (-len(w), w)):
         if len(pairs) - len(missing) > len(pairs) * (1 - least / (2 - least)):
@@ -98,26 +129,33 @@ def find_licenses(
     """One row per text: ``doc``, ``license`` and ``matches`` (license, dice, passage).
 
     Each passage goes to its most similar template, if that reaches ``least``;
-    ties go to the later licence name.  ``license`` is that of the best match,
+    ties go to the later licence name.  A template only counts for passages with
+    the same decisive words, such as its version or "not".  ``license`` is that of the best match,
     or null.  A null or empty text has no matches.  ``notices`` is a short list that becomes
     part of the plan; notices of fewer than two words can't match.
     """
     keep = list(docs.columns if keep is None else keep)
     templates = [(name, sorted(pairs_of(notice))) for name, notice in notices]
-    templates = [t for t in templates if t[1]]
+    templates = sorted({(name, tuple(pairs)) for name, pairs in templates if pairs})
     kind = "array<struct<license:string,dice:double,passage:string>>"
     doc = F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc")
     if not templates:
         return docs.select(doc, F.lit(None).cast("string").alias("license"), F.array().cast(kind).alias("matches"))
-    factor = (2 - least) / least
+    factor = (2 - least) / least + 1e-9  # rounding must not rule out a template on the bound
     smallest, largest = min(len(p) for _, p in templates) / factor, max(len(p) for _, p in templates) * factor
-    known = F.array(*[F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, p)).alias("pairs")) for name, p in templates])
 
-    telling = "|".join(sorted({w for _, p in templates for w in telling_words(set(p), least)}))
+    def decisive(pairs: Sequence[str]) -> Column:
+        words = {w for p in pairs for w in p.split()}
+        return F.array(*[F.lit(w) for w in DECISIVE if w in words]).cast("array<string>")
+
+    known = F.array(*[F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, p)).alias("pairs"), decisive(p).alias("decisive")) for name, p in templates])
+
+    words = sorted({w for _, p in templates for w in telling_words(set(p), least)})
+    telling = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(words)})(?![\p{{L}}\p{{N}}])"
 
     def best(candidate: Column) -> Column:
         size = F.size(candidate["pairs"])
-        near = F.filter(known, lambda t: (F.size(t["pairs"]) * factor >= size) & (size * factor >= F.size(t["pairs"])))
+        near = F.filter(known, lambda t: (F.size(t["pairs"]) * factor >= size) & (size * factor >= F.size(t["pairs"])) & (t["decisive"] == candidate["decisive"]))
         scored = F.transform(near, lambda t: F.struct(
             (2.0 * F.size(F.array_intersect(candidate["pairs"], t["pairs"])) / (size + F.size(t["pairs"]))).alias("dice"), t["license"].alias("license")
         ))
@@ -134,9 +172,13 @@ def find_licenses(
 
     body = F.col(f"`{text}`")
     long = F.filter(passages(F.when(F.lower(body).rlike(telling), body).otherwise("")), fits)
-    paired = F.transform(long, lambda p: F.struct(p.alias("passage"), word_pairs(p).alias("pairs")))
+    paired = F.transform(long, lambda p: F.struct(p.alias("passage"), word_pairs(p).alias("pairs"), decisive_words(F.split(p, " ")).alias("decisive")))
     sized = F.filter(paired, lambda c: F.size(c["pairs"]).between(smallest, largest))
     matches = F.filter(F.transform(sized, best), lambda m: m["dice"] >= least)
     found = docs.select(doc, matches.alias("matches"))
     top = F.array_max(F.transform("matches", lambda m: F.struct(m["dice"].alias("dice"), m["license"].alias("license"))))
-    return found.select("doc", top["license"].alias("license"), F.col("matches").cast(kind).alias("matches"))
+    license_ = top["license"]
+    for shorter, longer in EXTENDED:
+        more = F.exists("matches", lambda m: m["license"] == longer)
+        license_ = F.when((license_ == shorter) & more, longer).otherwise(license_)
+    return found.select("doc", license_.alias("license"), F.col("matches").cast(kind).alias("matches"))

@@ -1,6 +1,8 @@
 """Every operator against a plain version of its rule, on small made-up rows."""
 
 import os
+import random
+import re
 import textwrap
 from collections import Counter, defaultdict
 from math import log10
@@ -13,7 +15,7 @@ from sheetfold.llm.decontamination import find_benchmark
 from sheetfold.llm.jobs import URL_RULES
 from sheetfold.llm.language_mixture import fit_languages, identify_languages, rows_of_each
 from sheetfold.llm.language_model import score_texts
-from sheetfold.llm.license_notices import NOTICES, find_licenses
+from sheetfold.llm.license_notices import DECISIVE, NOTICES, find_licenses, pairs_of
 from sheetfold.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from sheetfold.llm.neighbours import search_neighbours
 from sheetfold.llm.ngram_trie import most_counts, quantise
@@ -21,7 +23,7 @@ from sheetfold.llm.packing import Limits, pack_texts
 from sheetfold.llm.token_counts import count_tokens
 from sheetfold.llm.tokenizer import read_tokenizer, tokenizer_path
 from sheetfold.llm.training_order import read_slots, write_training_order
-from sheetfold.llm.url_vocabulary import judge_urls
+from sheetfold.llm.url_vocabulary import SOFT_TERMS, STRICT_TERMS, VAGUE_TERMS, judge_urls, plural
 from sheetfold.session import work_dir
 
 # Made-up texts: null, empty, white space only, one word, a long one, repeated and nearly repeated ones.
@@ -248,6 +250,11 @@ def test_url_rules_and_terms(spark):
         "http://www.pornic.fr/alphabets": ("www.pornic.fr", "/alphabets", None, "allow"),
         "http://freedom.com/betterment": ("freedom.com", "/betterment", None, "allow"),
         "http://a.com/xxx": ("a.com", "/xxx", None, "block"),
+        "https://gov.uk/adult-dependants/free-school-meals": ("gov.uk", "/adult-dependants/free-school-meals", None, "allow"),
+        "https://nhs.uk/sex-education/adult": ("nhs.uk", "/sex-education/adult", None, "allow"),
+        "https://a.com/spam-and-malware-detection": ("a.com", "/spam-and-malware-detection", None, "allow"),
+        "https://a.com/win-a-free-book": ("a.com", "/win-a-free-book", None, "allow"),
+        "https://a.com/phishing": ("a.com", "/phishing", None, "allow"),
         "no scheme": ("", "", None, "allow"), "": ("", "", None, "allow"), None: ("", "", None, "allow"),
     }
     pages = spark.createDataFrame([(u, "clash") for u in cases], "url string, host string")
@@ -256,6 +263,56 @@ def test_url_rules_and_terms(spark):
     assert judge_urls(pages.limit(0), URL_RULES).count() == 0
 
 
+def test_terms_equal_a_plain_count(spark):
+    rng = random.Random(6)
+    words = [*STRICT_TERMS, *SOFT_TERMS, *VAGUE_TERMS, *[plural(t) for t in SOFT_TERMS], "garden", "alphabet", "river", "winter", "betterment"]
+    words = [w for w in words if not any(t in w and t not in (w, w[:-1], w[:-2]) for t in VAGUE_TERMS + SOFT_TERMS)] * 2 + ["stone"] * 200  # no compounds
+    urls = ["http://" + "".join(rng.choice(words) + rng.choice("-/._?") for _ in range(6)) for _ in range(400)]
+    kinds = {form: (kind, t) for kind, terms in (("vague", VAGUE_TERMS), ("soft", SOFT_TERMS), ("strict", STRICT_TERMS)) for t in terms for form in (t, plural(t))}
+    for r in judge_urls(spark.createDataFrame([(u,) for u in urls], "url string")).collect():
+        found = {kinds[w] for w in re.split(r"[^a-z]+", r.doc.url) if w in kinds}
+        count = Counter(kind for kind, _ in found)
+        assert (r.n_strict, r.n_soft) == (count["strict"], count["soft"] + bool(count["vague"])), r.doc.url
+
+
+def test_similar_licenses_are_told_apart(spark):
+    header = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    clauses = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n\n"
+    cases = {
+        header.format("General Public License", "2"): "GPL-2.0", header.format("General Public License", "3"): "GPL-3.0",
+        header.format("Lesser General Public License", "2.1"): "LGPL-2.1", header.format("Affero General Public License", "3"): "AGPL-3.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "CC-BY-NC-4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "Not released under the MIT License.": None, "Released under the MIT License.": "MIT", clauses + "Source code must keep this notice.": "BSD-2-Clause",
+        clauses + "Neither the name of Example House nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.": "BSD-3-Clause",
+    }
+    found = find_licenses(spark.createDataFrame([(t,) for t in cases], "text string")).collect()
+    assert {r.doc.text: r.license for r in found} == cases
+
+
+def test_similarity_equals_a_plain_version(spark):
+    """Single lines made of notices with words dropped, doubled or swapped."""
+    rng, lines = random.Random(9), []
+    for _, notice in NOTICES * 6:
+        words = re.sub(r"[\W_]+", " ", notice).split()
+        for _ in range(rng.randrange(4)):
+            i = rng.randrange(len(words))
+            words[i : i + 1] = rng.choice([[], [words[i]] * 2, ["other"]])
+        lines.append(" ".join(words))
+
+    def decisive(text):
+        return set(text.lower().split()) & set(DECISIVE)
+
+    for r in find_licenses(spark.createDataFrame([(t,) for t in lines], "text string")).collect():
+        pairs, scores = pairs_of(r.doc.text), []
+        for name, notice in NOTICES:
+            other = pairs_of(notice)
+            if decisive(re.sub(r"[\W_]+", " ", notice)) == decisive(r.doc.text):
+                scores.append((2 * len(pairs & other) / max(1, len(pairs) + len(other)), name))
+        best = max(scores, default=(0, None))
+        assert r.license == (best[1] if best[0] >= 0.8 else None), r.doc.text
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(6000, 16)).astype(np.float32)
