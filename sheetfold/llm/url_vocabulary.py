@@ -1,7 +1,8 @@
 """URL filter: host and path rules first, then a weighted vocabulary.
 
 The vocabulary has strict terms, one of which rejects a URL, and soft terms,
-of which several different ones must occur.  One Aho-Corasick pass finds all
+of which several different ones must occur.  Vague terms, common in ordinary pages
+or in pages about unwanted ones, count as one soft term together.  One Aho-Corasick pass finds all
 terms and their plurals.  A hit counts between boundaries, so ``bet`` is not
 found in ``alphabet``, or as part of a name that terms and linking words fill
 from end to end, as in ``bestfreebets``.  Stems are strict terms that
@@ -26,22 +27,27 @@ STRICT_STEMS = ("porn", "porno", "hentai", "xvideo", "xhamster", "camgirl", "cam
 HARMLESS = ("pornic", "pornichet", "pornchai", "pornpimol", "pornsak", "pornthip", "duangporn", "siriporn", "somporn", "suporn", "wilaiporn")
 # Terms that mark a page as unwanted on their own, as whole words.
 STRICT_TERMS = (
-    "xxx", "escorts", "keygen", "phishing", "creampie", "deepthroat", "milf", "nsfw", "sexcam", "sexchat", "sexshop", "sextube", "upskirt",
+    "xxx", "escorts", "keygen", "creampie", "deepthroat", "milf", "nsfw", "sexcam", "sexchat", "sexshop", "sextube", "upskirt",
 )
 # Terms that are common in unwanted pages, but also in others.
 SOFT_TERMS = (
     # Adult pages and dating
-    "adult", "amateur", "bdsm", "boobs", "busty", "cams", "dating", "dildo", "erotic", "erotica", "escort", "fetish", "flirt", "fuck", "hardcore",
-    "hookup", "horny", "kinky", "naked", "naughty", "nude", "onlyfans", "playboy", "pussy", "sex", "sexy", "slut", "stripper", "swinger", "tits",
-    "topless", "uncensored", "webcam", "whore",
+    "bdsm", "boobs", "busty", "cams", "dildo", "erotic", "erotica", "escort", "fetish", "flirt", "fuck", "hardcore",
+    "hookup", "horny", "kinky", "naked", "naughty", "nude", "onlyfans", "playboy", "pussy", "sexy", "slut", "stripper", "swinger", "tits",
+    "topless", "uncensored", "whore",
     # Gambling
-    "baccarat", "bet", "betting", "bingo", "blackjack", "bonus", "bookmaker", "casino", "gamble", "gambling", "jackpot", "lottery", "lotto",
-    "poker", "roulette", "slot", "sportsbook", "wager", "win",
+    "baccarat", "bet", "betting", "bingo", "blackjack", "bookmaker", "casino", "gamble", "gambling", "jackpot", "lottery", "lotto",
+    "poker", "roulette", "sportsbook", "wager",
     # Medicines, money and goods that unwanted mail offers
-    "cheap", "cialis", "forex", "free", "giveaway", "kamagra", "levitra", "loan", "payday", "pill", "replica", "steroid", "tramadol", "valium",
+    "cialis", "forex", "giveaway", "kamagra", "levitra", "payday", "pill", "replica", "steroid", "tramadol", "valium",
     "viagra", "weightloss", "xanax",
     # Copies, cracks and advertising
-    "activator", "adware", "backlink", "clickbait", "crack", "cracked", "malware", "nulled", "popup", "spam", "spyware", "torrent",
+    "activator", "backlink", "cracked", "nulled", "popup", "torrent",
+)
+# Terms that only mean something beside a soft one: any number of them counts once.
+VAGUE_TERMS = (
+    "adult", "adware", "amateur", "bonus", "cheap", "clickbait", "crack", "dating", "free", "loan", "malware", "phishing", "sex", "slot", "spam",
+    "spyware", "webcam", "win",
 )
 # Words that join terms to a name without being terms.
 LINKS = ("best", "big", "club", "for", "get", "hot", "hub", "live", "my", "now", "online", "play", "real", "shop", "site", "the", "top", "tube", "video", "vip", "world", "your")
@@ -86,21 +92,22 @@ def plural(term: str) -> str:
     return term[:-1] + "ies" if term.endswith("y") and term[-2:-1] not in tuple("aeiou") else term + "s"
 
 
-def term_counter(strict: Sequence[str], soft: Sequence[str], stems: Sequence[str] = ()):
+def term_counter(strict: Sequence[str], soft: Sequence[str], stems: Sequence[str] = (), vague: Sequence[str] = ()):
     """A function from URLs to the numbers of distinct strict and soft terms in them.
 
-    A term and its plural are one term.
+    A term and its plural are one term, and so are all vague terms together.
     """
     import ahocorasick
 
     link, mild, hard, stem, harmless = range(5)
     machine, known = ahocorasick.Automaton(), {}
-    for terms, kind in ((LINKS, link), (soft, mild), (strict, hard), (stems, stem), (HARMLESS, harmless)):
+    for terms, kind in ((LINKS, link), (vague, mild), (soft, mild), (strict, hard), (stems, stem), (HARMLESS, harmless)):
         for term in map(str.lower, terms):
             known[term] = term, kind
     for term, entry in list(known.items()):
         if entry[1] in (mild, hard, stem):
             known.setdefault(plural(term), entry)
+    known.update({form: ("", kind) for form, (term, kind) in known.items() if term in vague})
     for form, (term, kind) in known.items():
         machine.add_word(form, (len(form), term, kind))
     machine.make_automaton()
@@ -150,6 +157,7 @@ def judge_urls(
     soft: Sequence[str] = SOFT_TERMS,
     min_soft: int = 2,
     stems: Sequence[str] = STRICT_STEMS,
+    vague: Sequence[str] = VAGUE_TERMS,
 ) -> DataFrame:
     """One row per page: ``doc`` (its columns), host, path, n_strict, n_soft, rule, verdict.
 
@@ -161,7 +169,7 @@ def judge_urls(
     keep = list(pages.columns if keep is None else keep)
     wanted = list(dict.fromkeys([*keep, url]))
     fields = [T.StructField("n_strict", T.IntegerType()), T.StructField("n_soft", T.IntegerType())]
-    counted = map_texts(pages, url, wanted, lambda: term_counter(strict, soft, stems), fields)
+    counted = map_texts(pages, url, wanted, lambda: term_counter(strict, soft, stems, vague), fields)
     parts = counted.withColumns({"host": url_host(F.col(f"doc.`{url}`")), "path": url_path(F.col(f"doc.`{url}`"))})
     found = parts.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
     by_terms = F.when((F.col("n_strict") >= 1) | (F.col("n_soft") >= min_soft), "block").otherwise("allow")
