@@ -60,7 +60,7 @@ class _Remembered(dict):
 class _Encoder:
     """What both encoders share: chunks and words with their derived bytes."""
 
-    def __init__(self, definition: str, remembered: int = 400_000):
+    def __init__(self, definition: str, remembered: int = 500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
