@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from sheetfold.operators import merge as M
 from sheetfold.plans import audits as A
 from sheetfold.plans import consolidate as P
 from sheetfold.plans import linkage as L
+from sheetfold.plans import people
 from sheetfold.sources import config as cfg
 from sheetfold.sources import requests as req
 
@@ -200,6 +203,15 @@ def link_records(spark: SparkSession, folder: str) -> DataFrame:
     return L.link_records(ctx.clean(), ctx.schema, out)
 
 
+def match_people(spark: SparkSession, folder: str) -> DataFrame:
+    """Which source rows are about the same person; the learned weights are in a table beside the rows."""
+    ctx = Context(spark, folder)
+    out = ctx.out_dir("match_people")
+    found, weights = people.match_people(ctx.clean(), ctx.schema, out)
+    weights.table(spark).write.parquet(os.path.join(out, "weights"))
+    return found
+
+
 def resolve_people_by_contacts(spark: SparkSession, folder: str) -> DataFrame:
     ctx = Context(spark, folder)
     out = ctx.out_dir("resolve_people_by_contacts")
