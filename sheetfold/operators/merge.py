@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from sheetfold.sources.config import RecordSchema
 
 PATH_PRECEDENCE = ("path", "sheet_idx", "sheet_id")
+RANK_PRECEDENCE = ("sheet_rank",)  # the same order as one number
 ARRIVAL_PRECEDENCE = ("arrived_at", "path", "sheet_idx", "sheet_id")
 
 

@@ -24,9 +24,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetfold.operators.conform import clean_names, conform_sheets, header_conflicts
+from sheetfold.operators.conform import SHEET_PROVENANCE, clean_names, conform_sheets, header_conflicts
 from sheetfold.operators.merge import (
     PATH_PRECEDENCE,
+    RANK_PRECEDENCE,
     enrich_orders,
     keep_first_per_sheet,
     merge_first_non_null,
@@ -41,9 +42,9 @@ from sheetfold.operators.order import report_order
 from sheetfold.sources.config import RecordSchema
 
 
-def staged_rows(sheets: DataFrame, rows: DataFrame, schema: RecordSchema) -> DataFrame:
+def staged_rows(sheets: DataFrame, rows: DataFrame, schema: RecordSchema, provenance: tuple[str, ...] = SHEET_PROVENANCE) -> DataFrame:
     """Conformed rows with cleaned names: the input of every merge and search."""
-    return clean_names(conform_sheets(sheets, rows, schema), schema)
+    return clean_names(conform_sheets(sheets, rows, schema, provenance), schema)
 
 
 def stage(staged: DataFrame, path: str) -> DataFrame:
@@ -56,6 +57,17 @@ def stage(staged: DataFrame, path: str) -> DataFrame:
     return staged.sparkSession.read.parquet(path)
 
 
+def rank_sheets(sheets: DataFrame, path: str) -> DataFrame:
+    """The sheets with ``sheet_rank``, a number that grows in path order; it has gaps.
+
+    The merge compares where every single value comes from.  A number takes the
+    place of the path there, which would be shuffled once for each column.  The
+    ranks are written to ``path``, so that a task that runs again finds the same.
+    """
+    ordered = sheets.orderBy(*PATH_PRECEDENCE).withColumn(RANK_PRECEDENCE[0], F.monotonically_increasing_id())
+    return stage(ordered, path)
+
+
 def filter_by_names(clean: DataFrame, requests: DataFrame, schema: RecordSchema) -> DataFrame:
     """Rows whose cleaned (first, last) pair is requested; a repeated request adds nothing.
 
@@ -160,7 +172,7 @@ def run_report(
     """Quarantine, merge and write the sorted report under ``out_dir``.
 
     Writes ``quarantine`` (sheets with two spellings of one column, by path
-    and sheet) and ``report``; with ``stage_rows`` also ``staged``
+    and sheet), ``sheets`` (all of them, ranked) and ``report``; with ``stage_rows`` also ``staged``
     (conformed rows with cleaned names), which both merge branches then
     read.  Without it the two branches each scan the source, which costs
     less than writing and re-reading the rows, and Catalyst prunes each scan
@@ -170,14 +182,15 @@ def run_report(
     dominate, at the cost of one write.  Returns the written report.
     """
     header_conflicts(sheets, schema).write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine"))
-    clean = staged_rows(sheets, rows, schema)
+    ranked = rank_sheets(sheets, os.path.join(out_dir, "sheets"))
+    clean = staged_rows(ranked, rows, schema, (*SHEET_PROVENANCE, *RANK_PRECEDENCE))
     if stage_rows:
         clean = stage(clean, os.path.join(out_dir, "staged"))
     if one_pass:
         if requests is not None:
             clean = filter_by_names(clean, requests, schema)
-        orders, people = write_merged_tables(clean, schema, os.path.join(out_dir, "merged"), key)
+        orders, people = write_merged_tables(clean, schema, os.path.join(out_dir, "merged"), key, RANK_PRECEDENCE)
         report = report_from_merged(orders, people, schema, key)
     else:
-        report = build_report(clean, schema, requests, key)
+        report = build_report(clean, schema, requests, key, RANK_PRECEDENCE)
     return write_sorted_report(report, schema, os.path.join(out_dir, "report"))
