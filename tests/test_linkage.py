@@ -79,3 +79,23 @@ def test_contact_clusters(spark):
         ("Ada", "Stone"): "Ada Stone", ("Adah", "Stone"): "Ada Stone",
         ("Kit", "Fenn"): "Kit Fen", ("Kit", "Fen"): "Kit Fen", ("Bo", "Lind"): "Bo Lind",
     }
+
+
+def test_only_names_that_share_an_order_make_the_graph(spark):
+    schema = record_schema(spark)
+    headers = ["Order ID", "First Name", "Last Name"]
+    sheets, rows = corpus(spark, [{"path": "a.xlsx", "headers": headers, "rows": [
+        ["T1", "Ada", "Stone"], ["T2", "Ada", "Stone"], ["T2", "Ade", "Stone"], ["T3", "Cleo", "Vale"], ["T3", None, None], ["T4", None, None], ["T1", None, None],
+    ]}])
+    out = work_dir(spark, "t_link")
+    found = {r.row_idx: r.comp_row_idx for r in L.link_records(P.staged_rows(sheets, rows, schema), schema, out).collect()}
+    assert found == {0: 0, 1: 0, 2: 0, 3: 3, 4: 3, 5: 5, 6: 0}
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/tied").collect()] == [("n\x00Ada\x00Stone", "n\x00Ade\x00Stone")]
+
+
+def test_nodes_without_an_edge_stay_out_of_the_rounds(spark):
+    out = work_dir(spark, "t_cc")
+    nodes, edges = spark.range(10).withColumnRenamed("id", "node"), spark.createDataFrame([(3, 7), (7, 5)], "src bigint, dst bigint")
+    found = {r.node: r.component for r in connected_components(nodes, edges, out).collect()}
+    assert found == {**{i: i for i in range(10)}, 5: 3, 7: 3}
+    assert spark.read.parquet(f"{out}/round-000").count() == 3
