@@ -22,11 +22,15 @@ ROW = ["sheet_id", "row_idx"]
 
 def rows_naming(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """Keys of rows in which one cell is a requested first name and another the last name of that request."""
-    lasts = requests.groupBy(F.col("first_name").alias("name")).agg(F.collect_set("last_name").alias("lasts"))
-    names = rows.select(*ROW, F.transform("cells", lambda c: clean_name(null_if_token(c))).alias("names"))
-    cells = names.select(*ROW, "names", F.posexplode("names").alias("at", "name")).filter("name is not null")
-    others = F.filter("names", lambda n, i: n.isNotNull() & (i != F.col("at")))
-    return cells.join(lasts, "name").filter(F.arrays_overlap(others, "lasts")).select(*ROW).distinct()
+    pairs = requests.select("first_name", "last_name")
+    asked = pairs.select(F.col("first_name").alias("name")).union(pairs.select("last_name")).distinct()
+    # Cleaning a cell that stands in a row of its own is compiled code; inside an array it is several times slower.
+    cells = rows.select(*ROW, F.posexplode("cells").alias("at", "cell")).select(*ROW, "at", clean_name(null_if_token("cell")).alias("name"))
+    named = cells.join(asked, "name", "left_semi").groupBy(*ROW).agg(F.collect_set(F.struct("at", "name")).alias("names"))
+    two = named.filter(F.size("names") > 1).select(*ROW, "names", F.explode("names").alias("first"))
+    two = two.select(*ROW, "first", F.explode("names").alias("last")).filter("first.at <> last.at")
+    found = two.select(*ROW, F.col("first.name").alias("first_name"), F.col("last.name").alias("last_name"))
+    return found.join(pairs, ["first_name", "last_name"], "left_semi").select(*ROW).distinct()
 
 
 def order_ids(sheets: DataFrame, rows: DataFrame, schema: RecordSchema) -> DataFrame:
