@@ -7,22 +7,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetfold.jobs.context import Context
+from sheetfold.operators.merge import RANK_PRECEDENCE
 from sheetfold.plans import consolidate as P
 from sheetfold.plans import typed
 
 
 def _report(ctx: Context, job: str) -> DataFrame:
     """The typed report, written once, so that what follows scans a table."""
-    report = P.build_report(typed.typed_rows(ctx.clean(), ctx.schema), ctx.schema)
-    return P.stage(report, os.path.join(ctx.out_dir(job), "report"))
+    out = ctx.out_dir(job)
+    report = P.build_report(typed.typed_rows(ctx.ranked_clean(out), ctx.schema), ctx.schema, precedence=RANK_PRECEDENCE)
+    return P.stage(report, os.path.join(out, "report"))
 
 
 def typed_report(spark: SparkSession, folder: str) -> DataFrame:
     """The sorted report with real dates; unfit values are listed by place in a table beside it."""
     ctx = Context(spark, folder)
     out = ctx.out_dir("typed_report")
-    typed.unfit_values(ctx.clean(), ctx.schema).write.parquet(os.path.join(out, "unfit_values"))
-    report = P.build_report(typed.typed_rows(ctx.clean(), ctx.schema), ctx.schema)
+    clean = ctx.ranked_clean(out)
+    typed.unfit_values(clean, ctx.schema).write.parquet(os.path.join(out, "unfit_values"))
+    report = P.build_report(typed.typed_rows(clean, ctx.schema), ctx.schema, precedence=RANK_PRECEDENCE)
     return P.write_sorted_report(report, ctx.schema, os.path.join(out, "report"))
 
 
