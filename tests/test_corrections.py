@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sheetfold.operators.near_names import SHORT, near_pairs
 from sheetfold.plans import consolidate as P
+from sheetfold.plans import corrections
 from sheetfold.plans.audits import suggest_requested_names
 from sheetfold.plans.corrections import accept_near_headers, apply_changes, preview_header_fixes, withdraw_folder
 from sheetfold.session import work_dir
@@ -105,3 +106,11 @@ def test_suggested_names(spark, data_dir):
     requests = spark.createDataFrame([("Varby,", "Ada"), ("Uda", "Varby"), ("Bo", "Reed"), ("Xylo", "Quent"), ("Mary", "O'hara")], "first_name string, last_name string")
     found = rows_of(suggest_requested_names(requests, clean, schema))
     assert found == [("Uda", "Varby", "Ada", "Varby", 1, 2), ("Uda", "Varby", "Ida", "Varby", 1, 1), ("Varby,", "Ada", "Ada", "Varby", 1, 2)]
+
+
+def test_corrections_compare_numbers_and_not_paths(spark, tables, monkeypatch):
+    sheets, rows, schema = tables
+    seen, merge = [], corrections.write_merged_tables
+    monkeypatch.setattr(corrections, "write_merged_tables", lambda *a, **k: seen.append(k.get("precedence")) or merge(*a, **k))
+    preview_header_fixes(sheets, rows, schema, work_dir(spark, "test_ranks"))
+    assert seen == [("sheet_rank",)]
